@@ -242,3 +242,182 @@ GROUP BY t.YearOfRelease ORDER BY t.YearOfRelease"""
 )
 
 RATING_COUNT = _with_ratings("SELECT count(*) AS RatingCount FROM ratings")
+
+RATINGS_OUTSIDE_SCALE = _with_ratings(
+    "SELECT source_file, line_no, MovieID, CustomerID, Rating, Date FROM ratings "
+    "WHERE Rating < 1 OR Rating > 5"
+)
+
+
+def _star_counts(key: str, source: str) -> str:
+    stars = ", ".join(f"count(*) FILTER (WHERE Rating = {v}) AS N{v}" for v in range(1, 6))
+    return (
+        f"SELECT {key}, {stars}, count(*) FILTER (WHERE Rating NOT IN (1, 2, 3, 4, 5)) AS NOther, "
+        f"count(*) AS Total FROM {source} GROUP BY 1"
+    )
+
+
+MOVIE_RATING_HISTOGRAM = _with_ratings(_star_counts("MovieID", "ratings"))
+
+YEARLY_RATING_DISTRIBUTION = _with_ratings(
+    _star_counts("CAST(year(Date) AS INTEGER) AS RatingYear", "ratings")
+)
+
+CUSTOMER_ACTIVITY = _with_ratings(
+    "SELECT CustomerID, count(*) AS RatingCount, avg(Rating) AS AvgRating, "
+    "count(DISTINCT MovieID) AS DistinctMovies, min(Date) AS FirstDate, max(Date) AS LastDate "
+    "FROM ratings GROUP BY CustomerID"
+)
+
+MONTHLY_RATING_TREND = _with_ratings(
+    "SELECT CAST(date_trunc('month', Date) AS DATE) AS Month, count(*) AS RatingCount, "
+    "avg(Rating) AS AvgRating, count(DISTINCT CustomerID) AS DistinctCustomers, "
+    "count(DISTINCT MovieID) AS DistinctMovies FROM ratings GROUP BY 1"
+)
+
+DAILY_RATING_COUNTS = _with_ratings(
+    "SELECT Date, count(*) AS RatingCount, avg(Rating) AS AvgRating FROM ratings GROUP BY Date"
+)
+
+WEEKDAY_RATING_PROFILE = _with_ratings(
+    "SELECT CAST(isodow(Date) AS INTEGER) AS Weekday, count(*) AS RatingCount, "
+    "avg(Rating) AS AvgRating FROM ratings GROUP BY 1"
+)
+
+MOVIE_MONTHLY_COUNTS = _with_ratings(
+    "SELECT MovieID, CAST(date_trunc('month', Date) AS DATE) AS Month, count(*) AS RatingCount, "
+    "avg(Rating) AS AvgRating FROM ratings GROUP BY 1, 2"
+)
+
+MOVIE_RATING_SPAN = _with_ratings(
+    "SELECT MovieID, min(Date) AS FirstDate, max(Date) AS LastDate, "
+    "count(DISTINCT Date) AS ActiveDays FROM ratings GROUP BY MovieID"
+)
+
+MOVIE_RATING_SPREAD = _with_ratings(
+    "SELECT MovieID, stddev_samp(Rating) AS StdDev, "
+    "CAST(quantile_cont(Rating, 0.5) AS DOUBLE) AS Median, min(Rating) AS MinRating, "
+    "max(Rating) AS MaxRating FROM ratings GROUP BY MovieID"
+)
+
+DUPLICATE_RATING_PAIRS = _with_ratings(
+    "SELECT MovieID, CustomerID, count(*) AS Versions, count(DISTINCT Rating) AS DistinctRatings, "
+    "min(Date) AS FirstDate, max(Date) AS LastDate FROM ratings GROUP BY 1, 2 HAVING count(*) >= 2"
+)
+
+CUSTOMER_RATING_BIAS = _with_ratings(
+    """, means AS (SELECT MovieID, avg(Rating) AS m FROM ratings GROUP BY MovieID)
+SELECT CustomerID, count(*) AS RatingCount, avg(Rating - m) AS MeanDeviation
+FROM ratings JOIN means USING (MovieID) GROUP BY CustomerID"""
+)
+
+TOP_RATED_MOVIES = _with_ratings(
+    """, stats AS (SELECT MovieID, avg(Rating) AS AvgRating, count(*) AS RatingCount
+               FROM ratings GROUP BY MovieID HAVING count(*) >= 50)
+SELECT CAST(row_number() OVER (ORDER BY AvgRating DESC, RatingCount DESC, MovieID) AS INTEGER) AS Rank,
+       MovieID, AvgRating, RatingCount
+FROM stats ORDER BY Rank LIMIT 100"""
+)
+
+MOST_RATED_MOVIES = _with_ratings(
+    """, stats AS (SELECT MovieID, count(*) AS RatingCount FROM ratings GROUP BY MovieID)
+SELECT CAST(row_number() OVER (ORDER BY RatingCount DESC, MovieID) AS INTEGER) AS Rank,
+       MovieID, RatingCount
+FROM stats ORDER BY Rank LIMIT 100"""
+)
+
+TOP_MOVIES_PER_RELEASE_YEAR = _with_ratings_and_titles(
+    """, stats AS (SELECT MovieID, avg(Rating) AS AvgRating, count(*) AS RatingCount
+               FROM ratings GROUP BY MovieID HAVING count(*) >= 20),
+ranked AS (
+  SELECT d.YearOfRelease, s.MovieID, s.AvgRating, s.RatingCount,
+         CAST(row_number() OVER (PARTITION BY d.YearOfRelease
+              ORDER BY s.AvgRating DESC, s.RatingCount DESC, s.MovieID) AS INTEGER) AS Rank
+  FROM stats s JOIN title_dim d USING (MovieID))
+SELECT YearOfRelease, Rank, MovieID, AvgRating, RatingCount FROM ranked WHERE Rank <= 10"""
+)
+
+MOVIE_ROLLING_28_DAY_COUNTS = _with_ratings(
+    """, daily AS (SELECT MovieID, Date, count(*) AS n, sum(Rating) AS s FROM ratings GROUP BY 1, 2)
+SELECT MovieID, Date,
+  sum(n) OVER w AS Ratings28d, sum(s) OVER w / sum(n) OVER w AS Avg28d
+FROM daily
+WINDOW w AS (PARTITION BY MovieID ORDER BY Date
+             RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW)"""
+)
+
+CUSTOMER_FIRST_MONTH_COHORTS = _with_ratings(
+    """, active AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', Date) AS DATE) AS Month FROM ratings),
+cohort AS (SELECT CustomerID, min(Month) AS CohortMonth FROM active GROUP BY CustomerID),
+sizes AS (SELECT CohortMonth, count(*) AS CohortSize FROM cohort GROUP BY CohortMonth)
+SELECT c.CohortMonth,
+  CAST(date_diff('month', c.CohortMonth, a.Month) AS INTEGER) AS MonthsSince,
+  s.CohortSize, count(*) AS ActiveCustomers
+FROM active a JOIN cohort c USING (CustomerID) JOIN sizes s USING (CohortMonth)
+GROUP BY 1, 2, 3"""
+)
+
+CUSTOMER_RATING_SESSIONS = _with_ratings(
+    """, days AS (SELECT CustomerID, Date, count(*) AS n FROM ratings GROUP BY 1, 2),
+gaps AS (SELECT *, CASE WHEN lag(Date) OVER (PARTITION BY CustomerID ORDER BY Date) IS NULL
+                      OR date_diff('day', lag(Date) OVER (PARTITION BY CustomerID ORDER BY Date), Date) > 7
+                    THEN 1 ELSE 0 END AS start FROM days),
+sessions AS (SELECT *, sum(start) OVER (PARTITION BY CustomerID ORDER BY Date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM gaps)
+SELECT CustomerID, min(Date) AS SessionStart, max(Date) AS SessionEnd,
+       sum(n) AS Ratings, count(*) AS ActiveDays
+FROM sessions GROUP BY CustomerID, session"""
+)
+
+RELEASE_YEAR_RATING_SUMMARY = _with_ratings_and_titles(
+    """, years AS (SELECT DISTINCT MovieID, YearOfRelease FROM titles)
+SELECT y.YearOfRelease, count(*) AS RatingCount, avg(r.Rating) AS AvgRating,
+       count(DISTINCT r.MovieID) AS MovieCount
+FROM ratings r JOIN years y USING (MovieID) GROUP BY y.YearOfRelease"""
+)
+
+RATING_BY_MOVIE_AGE = _with_ratings_and_titles(
+    """SELECT CAST(year(r.Date) - CAST(d.YearOfRelease AS INTEGER) AS INTEGER) AS Age,
+       count(*) AS RatingCount, avg(r.Rating) AS AvgRating
+FROM ratings r JOIN title_dim d USING (MovieID)
+WHERE regexp_full_match(d.YearOfRelease, '[0-9]{4}') GROUP BY 1"""
+)
+
+RATINGS_BEFORE_RELEASE = _with_ratings_and_titles(
+    """SELECT r.MovieID, d.YearOfRelease,
+       count(*) FILTER (WHERE year(r.Date) < CAST(d.YearOfRelease AS INTEGER)) AS EarlyRatings,
+       count(*) AS RatingCount
+FROM ratings r JOIN title_dim d USING (MovieID)
+WHERE regexp_full_match(d.YearOfRelease, '[0-9]{4}')
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE year(r.Date) < CAST(d.YearOfRelease AS INTEGER)) >= 1"""
+)
+
+UNRATED_TITLES = _with_ratings_and_titles(
+    "SELECT MovieID, YearOfRelease, Title FROM titles "
+    "WHERE MovieID NOT IN (SELECT MovieID FROM ratings)"
+)
+
+UNCATALOGUED_MOVIES = _with_ratings_and_titles(
+    """, rated AS (SELECT MovieID, count(*) AS RatingCount FROM ratings GROUP BY MovieID)
+SELECT MovieID,
+  CASE WHEN EXISTS (SELECT 1 FROM title_typed t WHERE t.MovieID = rated.MovieID AND t.kind = 'null_year')
+       THEN 'unknown_year' ELSE 'missing' END AS Reason,
+  RatingCount
+FROM rated WHERE MovieID NOT IN (SELECT MovieID FROM titles)"""
+)
+
+PROBE_PAIRS = (
+    f"WITH {_blocks('probe_lines')}\n"
+    f"SELECT DISTINCT block_movie AS MovieID, {_int32('trimmed')} AS CustomerID "
+    f"FROM keyed_probe_lines WHERE NOT is_header AND block_movie IS NOT NULL "
+    f"AND {_int32('trimmed')} IS NOT NULL"
+)
+
+QUALIFYING_PAIRS = (
+    f"WITH {_blocks('qualifying_lines')},\n"
+    "q AS (SELECT *, string_split(rtrim(trimmed, ','), ',') AS f FROM keyed_qualifying_lines\n"
+    "      WHERE NOT is_header AND block_movie IS NOT NULL)\n"
+    f"SELECT DISTINCT block_movie AS MovieID, {_int32(_trim('f[1]'))} AS CustomerID, "
+    f"{_date(_trim('f[2]'))} AS Date FROM q "
+    f"WHERE {_int32(_trim('f[1]'))} IS NOT NULL AND {_date(_trim('f[2]'))} IS NOT NULL"
+)

@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import aggregates, blocks, rating_lines, titles
+from marquee.operators import (
+    aggregates,
+    analytics,
+    audit,
+    blocks,
+    pairs,
+    rating_lines,
+    sketches,
+    titles,
+)
 from marquee.sources.tables import read_table
 
 
@@ -97,3 +106,149 @@ def release_year_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def count_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.row_count(ratings(spark, tables_dir), "RatingCount")
+
+
+def classified_rating_lines(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return rating_lines.classify_rating_lines(rating_lines_table(spark, tables_dir), **options)
+
+
+def title_dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles.title_dimension(title_lines_table(spark, tables_dir))
+
+
+def rating_block_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.rating_block_index(classified_rating_lines(spark, tables_dir))
+
+
+def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.file_ingest_audit(classified_rating_lines(spark, tables_dir, count_copies=True))
+
+
+def ratings_outside_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.ratings_outside_scale(classified_rating_lines(spark, tables_dir))
+
+
+def movie_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.movie_rating_histogram(ratings(spark, tables_dir))
+
+
+def yearly_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.yearly_rating_distribution(ratings(spark, tables_dir))
+
+
+def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_activity(ratings(spark, tables_dir))
+
+
+def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_rating_trend(ratings(spark, tables_dir))
+
+
+def daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_rating_counts(ratings(spark, tables_dir))
+
+
+def weekday_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekday_rating_profile(ratings(spark, tables_dir))
+
+
+def movie_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.movie_monthly_counts(ratings(spark, tables_dir))
+
+
+def movie_rating_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.movie_rating_span(ratings(spark, tables_dir))
+
+
+def movie_rating_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.movie_rating_spread(ratings(spark, tables_dir))
+
+
+def duplicate_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.duplicate_rating_pairs(ratings(spark, tables_dir))
+
+
+def customer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_rating_bias(ratings(spark, tables_dir))
+
+
+def top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_rated_movies(ratings(spark, tables_dir))
+
+
+def most_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.most_rated_movies(ratings(spark, tables_dir))
+
+
+def top_movies_per_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_movies_per_release_year(
+        ratings(spark, tables_dir), title_dimension_table(spark, tables_dir)
+    )
+
+
+def movie_rolling_28_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.movie_rolling_28_day_counts(ratings(spark, tables_dir))
+
+
+def customer_first_month_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_first_month_cohorts(ratings(spark, tables_dir))
+
+
+def customer_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_rating_sessions(ratings(spark, tables_dir))
+
+
+def release_year_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.release_year_rating_summary(
+        ratings(spark, tables_dir), known_titles(spark, tables_dir)
+    )
+
+
+def rating_by_movie_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rating_by_movie_age(
+        ratings(spark, tables_dir), title_dimension_table(spark, tables_dir)
+    )
+
+
+def ratings_before_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.ratings_before_release(
+        ratings(spark, tables_dir), title_dimension_table(spark, tables_dir)
+    )
+
+
+def unrated_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.unrated_titles(ratings(spark, tables_dir), known_titles(spark, tables_dir))
+
+
+def uncatalogued_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.uncatalogued_movies(
+        ratings(spark, tables_dir), titles.classify_title_lines(title_lines_table(spark, tables_dir))
+    )
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_raters_per_movie(ratings(spark, tables_dir))
+
+
+def approx_monthly_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_monthly_distinct_raters(ratings(spark, tables_dir))
+
+
+def approx_customer_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_customer_count_quantiles(ratings(spark, tables_dir))
+
+
+def approx_heavy_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_heavy_raters(ratings(spark, tables_dir))
+
+
+def sample_ratings_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.sample_ratings_by_value(classified_rating_lines(spark, tables_dir))
+
+
+def parse_probe_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.parse_probe_pairs(read_table(spark, tables_dir, "probe_lines"))
+
+
+def parse_qualifying_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.parse_qualifying_pairs(read_table(spark, tables_dir, "qualifying_lines"))
