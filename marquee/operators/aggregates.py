@@ -61,7 +61,7 @@ def join_on_movie(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, "MovieID", "inner")
 
 
-def ratings_with_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+def enrich_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Each rating with the year and title of every catalog row of its movie.
 
     The catalog side is small and Spark broadcasts it when its measured size is
@@ -69,12 +69,14 @@ def ratings_with_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     where adaptive execution splits the partitions of very popular movies.
     """
     return join_on_movie(ratings, titles).select(
-        "MovieID",
-        "CustomerID",
-        "Rating",
-        format_rating_dates(F.col("Date")).alias("Date"),
-        "YearOfRelease",
-        "Title",
+        "MovieID", "CustomerID", "Rating", "Date", "YearOfRelease", "Title"
+    )
+
+
+def ratings_with_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """The enriched ratings as published, with the date as ``dd-MM-yyyy`` text."""
+    return enrich_ratings(ratings, titles).withColumn(
+        "Date", format_rating_dates(F.col("Date"))
     )
 
 

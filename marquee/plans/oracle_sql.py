@@ -421,3 +421,33 @@ QUALIFYING_PAIRS = (
     f"{_date(_trim('f[2]'))} AS Date FROM q "
     f"WHERE {_int32(_trim('f[1]'))} IS NOT NULL AND {_date(_trim('f[2]'))} IS NOT NULL"
 )
+
+CURRENT_RATINGS = _with_ratings(
+    """, versions AS (
+  SELECT r.*, c.file_modified FROM ratings r
+  JOIN (SELECT DISTINCT source_file, line_no, file_modified FROM rating_lines) c USING (source_file, line_no)
+)
+SELECT MovieID, CustomerID,
+  arg_max(Rating, (Date, file_modified, source_file, line_no)) AS Rating,
+  arg_max(Date, (Date, file_modified, source_file, line_no)) AS Date,
+  count(*) AS Versions
+FROM versions GROUP BY MovieID, CustomerID"""
+)
+
+PROBE_ANSWERS = (
+    CURRENT_RATINGS.replace(
+        "SELECT MovieID, CustomerID,\n  arg_max(Rating",
+        f""", {_blocks('probe_lines')},
+probe AS (
+  SELECT DISTINCT block_movie AS MovieID, {_int32('trimmed')} AS CustomerID
+  FROM keyed_probe_lines WHERE NOT is_header AND block_movie IS NOT NULL
+    AND {_int32('trimmed')} IS NOT NULL
+),
+current AS (
+SELECT MovieID, CustomerID,
+  arg_max(Rating""",
+    )
+    + """
+)
+SELECT c.MovieID, c.CustomerID, c.Rating, c.Date FROM current c JOIN probe p USING (MovieID, CustomerID)"""
+)

@@ -19,6 +19,9 @@ from marquee.operators import (
     sketches,
     titles,
 )
+from marquee.plans import refresh, workspace
+from marquee.sinks import csv_reports
+from marquee.sinks import tables as sink_tables
 from marquee.sources.tables import read_table
 
 
@@ -252,3 +255,35 @@ def parse_probe_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_qualifying_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.parse_qualifying_pairs(read_table(spark, tables_dir, "qualifying_lines"))
+
+
+def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the full refresh into a fresh folder below the shared work root."""
+    out_dir = workspace.new_work_dir(spark, "reports")
+    return refresh.refresh_reports(
+        rating_lines_table(spark, tables_dir),
+        title_lines_table(spark, tables_dir),
+        out_dir,
+        workspace.new_work_dir(spark, "refresh-work"),
+    )
+
+
+def export_named_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the release-year report as one named file and read it back in file order."""
+    report = next(r for r in refresh.REPORTS if r.name == "release_year_distribution")
+    folder = f"{workspace.new_work_dir(spark, 'export')}/{report.folder}"
+    path = csv_reports.export_named_report(
+        release_year_distribution(spark, tables_dir),
+        folder,
+        report.file_name,
+        workspace.new_work_dir(spark, "export-staging"),
+        sort_by=list(report.sort_by),
+    )
+    return csv_reports.read_report(spark, path, report.schema)
+
+
+def write_enriched_ratings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    enriched = aggregates.enrich_ratings(ratings(spark, tables_dir), known_titles(spark, tables_dir))
+    return sink_tables.write_partitioned_by_month(
+        enriched, workspace.new_work_dir(spark, "enriched-ratings")
+    )
