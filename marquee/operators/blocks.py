@@ -78,7 +78,7 @@ def carry_block_key(
         .select(
             file_col, chunk_col, F.col(order_col).alias("_last_pos"), F.col(key_col).alias("_chunk_key")
         )
-        .dropDuplicates([file_col, chunk_col, "_last_pos"])
+        .distinct()
     )
     chunk_last = chunk_last_pos.join(keyed, [file_col, chunk_col, "_last_pos"], "left")
     earlier_chunks = (
@@ -104,6 +104,7 @@ def annotate_blocks(
     chunk_col: str | None = None,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     count_copies: bool = False,
+    line_columns: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Annotate each distinct line of a block log with its block.
 
@@ -118,11 +119,18 @@ def annotate_blocks(
     lines before the file's first header), ``BlockLine`` (the header's position)
     and ``BlockMovieID`` (the header's id when it is a valid 32-bit integer).
     With ``count_copies``, ``Copies`` counts the rows that shared the position.
+
+    ``line_columns`` adds columns computed from each line's trimmed text
+    before the shuffle (for example parsed record fields), so that everything
+    after the window only combines ready values. The header's id is parsed once
+    on the header line and carried with its text.
     """
     trimmed = trim_fields(F.col("value"))
     staged = lines.withColumn("Trimmed", trimmed).withColumn(
         "IsHeader", detect_header_suffix(F.col("Trimmed"))
     )
+    for name, make in (line_columns or {}).items():
+        staged = staged.withColumn(name, make(F.col("Trimmed")))
     if chunk_col is None:
         chunk_col = "_chunk"
         staged = staged.withColumn(chunk_col, F.expr(f"`{order_col}` div {int(chunk_lines)}"))
@@ -130,7 +138,11 @@ def annotate_blocks(
         "_header",
         F.when(
             F.col("IsHeader"),
-            F.struct(F.col(order_col).alias("line"), F.col("Trimmed").alias("text")),
+            F.struct(
+                F.col(order_col).alias("line"),
+                F.col("Trimmed").alias("text"),
+                cast_int_fields(strip_header_suffix(F.col("Trimmed"))).alias("movie"),
+            ),
         ),
     )
     window_columns: dict[str, Callable[[WindowSpec], Column]] = {
@@ -152,7 +164,7 @@ def annotate_blocks(
         annotated.where(~F.col("_repeat"))
         .withColumn("BlockHeader", F.col("_block.text"))
         .withColumn("BlockLine", F.col("_block.line"))
-        .withColumn("BlockMovieID", cast_int_fields(strip_header_suffix(F.col("BlockHeader"))))
+        .withColumn("BlockMovieID", F.col("_block.movie"))
         .drop("_header", "_block", "_repeat", "_chunk")
     )
 

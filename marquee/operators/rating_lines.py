@@ -15,7 +15,7 @@ filters over the same classification, so every line is accounted for once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import (
@@ -32,21 +32,21 @@ REJECT_REASONS = ("orphan", "bad_header", "no_movie", "bad_record")
 RATING_COLUMNS = ("MovieID", "CustomerID", "Rating", "Date")
 
 
-def classify_record_fields(blocks: DataFrame) -> DataFrame:
-    """Add the record fields ``CustomerID``, ``Rating`` and ``Date`` (NULL when bad).
-
-    Trailing empty fields are dropped, at least three fields are needed and any
-    further fields are ignored.
-    """
-    fields = split_fields(strip_trailing_commas(F.col("Trimmed")), 4)
-    return (
-        blocks.withColumn("_fields", fields)
-        .withColumn("_CustomerID", cast_int_fields(field(F.col("_fields"), 0)))
-        .withColumn("_Rating", cast_int_fields(field(F.col("_fields"), 1)))
-        .withColumn("_Date", parse_rating_dates(field(F.col("_fields"), 2)))
+def _record_fields(trimmed: Column) -> Column:
+    fields = split_fields(strip_trailing_commas(trimmed), 4)
+    return F.struct(
+        cast_int_fields(field(fields, 0)).alias("customer"),
+        cast_int_fields(field(fields, 1)).alias("rating"),
+        parse_rating_dates(field(fields, 2)).alias("date"),
     )
 
 
+# Record fields of a line, parsed from its trimmed text before the shuffle:
+# trailing empty fields are dropped, at least three fields are needed and any
+# further fields are ignored; a field that breaks its rule is NULL.
+RECORD_FIELDS = {"_record": _record_fields}
+
+
 def classify_rating_lines(
     lines: DataFrame,
     *,
@@ -62,8 +62,13 @@ def classify_rating_lines(
         chunk_col=chunk_col,
         chunk_lines=chunk_lines,
         count_copies=count_copies,
+        line_columns=RECORD_FIELDS,
+    )
+    parsed = (
+        blocks.withColumn("_CustomerID", F.col("_record.customer"))
+        .withColumn("_Rating", F.col("_record.rating"))
+        .withColumn("_Date", F.col("_record.date"))
     )
-    parsed = classify_record_fields(blocks)
     well_formed = (
         F.col("_CustomerID").isNotNull() & F.col("_Rating").isNotNull() & F.col("_Date").isNotNull()
     )
@@ -82,7 +87,7 @@ def classify_rating_lines(
         .withColumn("CustomerID", F.when(is_rating, F.col("_CustomerID")))
         .withColumn("Rating", F.when(is_rating, F.col("_Rating")))
         .withColumn("Date", F.when(is_rating, F.col("_Date")))
-        .drop("_fields", "_CustomerID", "_Rating", "_Date")
+        .drop("_record", "_CustomerID", "_Rating", "_Date")
     )
 
 
