@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.text import (
     cast_int_fields,
@@ -123,7 +124,7 @@ def _normal_title(title: str) -> str:
     return _WHITE_SPACE_RUN.sub(" ", folded).strip(" ")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_title(titles: pd.Series) -> pd.Series:
     """NFC, then full case folding, then single spaces for white-space runs, trimmed.
 
