@@ -51,6 +51,44 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+# The UTF-8 encoding of U+FEFF, the byte-order mark.
+UTF8_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def _read_heads(batches):
+    import pandas as pd
+    from pyarrow import fs
+
+    for batch in batches:
+        marked = []
+        for path in batch["source_file"]:
+            filesystem, inner = fs.FileSystem.from_uri(path)
+            with filesystem.open_input_stream(inner) as stream:
+                marked.append(stream.read(len(UTF8_BYTE_ORDER_MARK)) == UTF8_BYTE_ORDER_MARK)
+        yield pd.DataFrame({"source_file": batch["source_file"], "marked": marked})
+
+
+def files_with_byte_order_mark(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The files, among ``files``, whose first bytes are a UTF-8 byte-order mark.
+
+    Each task opens its share of the files and reads three bytes, so the check
+    costs one small read per file, wherever the files are stored.
+    """
+    listing = spark.createDataFrame([(f,) for f in files], "source_file string")
+    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism))
+    return (
+        listing.repartition(tasks)
+        .mapInPandas(_read_heads, "source_file string, marked boolean")
+        .where(F.col("marked"))
+        .select(same_file_uri(F.col("source_file")).alias("source_file"))
+    )
+
+
+def same_file_uri(uri: F.Column) -> F.Column:
+    """One spelling for a URI with an empty authority: ``file:///x`` becomes ``file:/x``."""
+    return F.regexp_replace(uri, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
 def scan_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rating log text files as lines with their file, read split and in-split position.
 
@@ -59,15 +97,36 @@ def scan_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ``(source_file, split_start, split_pos)`` orders the lines of each file. The
     position is assigned directly on the scan, before any shuffle, and is only
     ever compared within one split, never joined on.
+
+    The line reader drops a byte-order mark at the start of a file; the mark is
+    part of the delivered first line (it makes a first header malformed), so it
+    is put back on the first line of each file that starts with one.
     """
-    lines = spark.read.text(paths)
-    return lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
+    text = spark.read.text(paths)
+    lines = text.select(
+        same_file_uri(F.col("_metadata.file_path")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("split_pos"),
         "value",
     )
+    marked = files_with_byte_order_mark(spark, text.inputFiles())
+    first_lines = (
+        lines.where(F.col("split_start") == 0)
+        .groupBy("source_file")
+        .agg(F.min("split_pos").alias("split_pos"))
+        .join(marked, "source_file")
+        .withColumn("_marked", F.lit(True))
+    )
+    return lines.join(first_lines, ["source_file", "split_pos"], "left").select(
+        "source_file",
+        "file_modified",
+        "split_start",
+        "split_pos",
+        F.when(F.col("_marked"), F.concat(F.lit("\ufeff"), F.col("value")))
+        .otherwise(F.col("value"))
+        .alias("value"),
+    )
 
 
 def scan_title_catalog(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -67,3 +67,11 @@ def test_named_export_is_one_file_and_is_replaced(spark, scratch):
         path = csv_reports.export_named_report(df, folder, "year_of_release_distribution.csv", f"{scratch}/stage", sort_by=["YearOfRelease"])
     assert os.listdir(folder) == ["year_of_release_distribution.csv"]
     assert open(path).read() == 'YearOfRelease,count\n"",1\n1999,2\n2001,3\nnull,4\n'
+
+
+def test_byte_order_mark_keeps_a_first_header_malformed(spark, scratch):
+    files = {"bom.txt": ["﻿1:", "10,5,2004-03-01", "2:", "11,4,2005-01-01"], "plain.txt": ["1:", "12,3,2005-01-01"]}
+    _write(f"{scratch}/logs", files)
+    got = sorted(tuple(r) for r in text_files.parse_rating_files(spark, f"{scratch}/logs").collect())
+    assert got == expected_ratings(files)
+    assert all(r[0] != 1 or r[1] == 12 for r in got)
