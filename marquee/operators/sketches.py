@@ -97,3 +97,103 @@ def sample_ratings_by_value(
     return rated.where(_uniform(seed, "source_file", "line_no") < probability).select(
         *RATING_COLUMNS
     )
+
+
+def minhash_signatures(sets: DataFrame, hashes: int, seed: int) -> DataFrame:
+    """``(MovieID, Signature)``: for each of ``hashes`` seeded hash functions, the
+    minimum hash over the movie's customers.
+
+    The per-row hashes feed a partial aggregate, so the shuffle carries at most
+    ``hashes`` values per movie and task, never the customer sets.
+    """
+    indexed = sets.select(
+        "MovieID",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(hashes - 1)),
+                lambda i: F.xxhash64(F.lit(seed), i, F.col("CustomerID")),
+            )
+        ).alias("i", "h"),
+    )
+    minima = indexed.groupBy("MovieID", "i").agg(F.min("h").alias("h"))
+    return minima.groupBy("MovieID").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda x: x["h"]).alias("Signature")
+    )
+
+
+def approx_similar_movie_pairs(
+    ratings: DataFrame,
+    *,
+    min_customers: int = 20,
+    threshold: float = 0.5,
+    bands: int = 40,
+    rows_per_band: int = 3,
+    candidate_floor: float = 0.3,
+    seed: int = 17,
+) -> DataFrame:
+    """Movie pairs whose customer sets have a Jaccard similarity of at least ``threshold``.
+
+    MinHash with banding finds candidates without comparing all pairs: two
+    movies become candidates when all ``rows_per_band`` minimum hashes of some
+    band agree, which for a pair at similarity 0.5 happens in at least one of
+    40 bands of 3 with probability above 0.99. Candidates whose signature
+    agreement is below ``candidate_floor`` are dropped, and the rest are checked
+    exactly: each candidate meets the customers of its smaller movie once, and
+    a semi join counts those the larger movie shares. ``ApproxJaccard`` is that
+    exact similarity.
+    """
+    hashes = bands * rows_per_band
+    sets = ratings.select("MovieID", "CustomerID").distinct()
+    sizes = sets.groupBy("MovieID").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_customers)
+    eligible = sets.join(sizes.select("MovieID"), "MovieID", "left_semi")
+    signatures = minhash_signatures(eligible, hashes, seed)
+    keys = signatures.select(
+        "MovieID",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(bands - 1)),
+                lambda b: F.xxhash64(F.slice("Signature", b * rows_per_band + 1, rows_per_band)),
+            )
+        ).alias("band", "key"),
+    )
+    left, right = keys.alias("l"), keys.alias("r")
+    candidates = (
+        left.join(right, ["band", "key"])
+        .where(F.col("l.MovieID") < F.col("r.MovieID"))
+        .select(F.col("l.MovieID").alias("MovieA"), F.col("r.MovieID").alias("MovieB"))
+        .distinct()
+    )
+    sig_a = signatures.select(F.col("MovieID").alias("MovieA"), F.col("Signature").alias("_sa"))
+    sig_b = signatures.select(F.col("MovieID").alias("MovieB"), F.col("Signature").alias("_sb"))
+    agreement = F.aggregate(
+        F.zip_with("_sa", "_sb", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
+    ) / F.lit(float(hashes))
+    likely = (
+        candidates.join(sig_a, "MovieA").join(sig_b, "MovieB").where(agreement >= candidate_floor)
+        .select("MovieA", "MovieB")
+    )
+    size_a = sizes.select(F.col("MovieID").alias("MovieA"), F.col("n").alias("_na"))
+    size_b = sizes.select(F.col("MovieID").alias("MovieB"), F.col("n").alias("_nb"))
+    oriented = likely.join(size_a, "MovieA").join(size_b, "MovieB").select(
+        "MovieA",
+        "MovieB",
+        "_na",
+        "_nb",
+        F.when(F.col("_na") <= F.col("_nb"), F.col("MovieA")).otherwise(F.col("MovieB")).alias("_small"),
+        F.when(F.col("_na") <= F.col("_nb"), F.col("MovieB")).otherwise(F.col("MovieA")).alias("_large"),
+    )
+    members = eligible.select(F.col("MovieID").alias("_small"), "CustomerID")
+    shared = (
+        oriented.join(members, "_small")
+        .join(
+            eligible.select(F.col("MovieID").alias("_large"), "CustomerID"),
+            ["_large", "CustomerID"],
+            "left_semi",
+        )
+        .groupBy("MovieA", "MovieB", "_na", "_nb")
+        .agg(F.count(F.lit(1)).alias("_shared"))
+    )
+    jaccard = F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared"))
+    return shared.select("MovieA", "MovieB", jaccard.alias("ApproxJaccard")).where(
+        F.col("ApproxJaccard") >= threshold
+    )

@@ -287,3 +287,7 @@ def write_enriched_ratings_table(spark: SparkSession, tables_dir: str) -> DataFr
     return sink_tables.write_partitioned_by_month(
         enriched, workspace.new_work_dir(spark, "enriched-ratings")
     )
+
+
+def approx_similar_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_similar_movie_pairs(ratings(spark, tables_dir))

@@ -82,3 +82,37 @@ def test_probe_predictions_beat_the_mean(spark, sf001):
     mean = scored.agg(F.sqrt(F.avg((F.lit(training_mean) - F.col("Rating")) ** 2))).first()[0]
     assert model <= 0.95 * mean
     assert scored.where((F.col("Prediction") < 1) | (F.col("Prediction") > 5)).count() == 0
+
+
+def test_similar_pairs_against_all_pairs(spark, sf001):
+    import itertools
+
+    got = {(r[0], r[1]): r[2] for r in q.approx_similar_movie_pairs(spark, sf001).collect()}
+    sets: dict[int, set] = {}
+    for movie, customer in q.ratings(spark, sf001).select("MovieID", "CustomerID").distinct().collect():
+        sets.setdefault(movie, set()).add(customer)
+    sets = {m: s for m, s in sets.items() if len(s) >= 20}
+    exact = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in itertools.combinations(sorted(sets), 2)
+    }
+    similar = [p for p, j in exact.items() if j >= 0.5]
+    assert sum(p in got for p in similar) >= 0.9 * len(similar)
+    assert all(exact[p] >= 0.4 and abs(got[p] - exact[p]) <= 0.1 for p in got)
+
+
+def test_factors_fit_ratings_better_than_the_mean(spark, sf001):
+    from marquee.operators import factors
+
+    ratings = q.ratings(spark, sf001).where(F.col("Rating").between(1, 5))
+    model = factors.fit_factors(ratings)
+    scored = model.transform(ratings.withColumn("Rating", F.col("Rating").cast("float")))
+    mean = ratings.agg(F.avg("Rating")).first()[0]
+    fitted = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("Rating")) ** 2))).first()[0]
+    baseline = ratings.agg(F.sqrt(F.avg((F.lit(mean) - F.col("Rating")) ** 2))).first()[0]
+    assert fitted < 0.9 * baseline
+    rows = factors.latent_factors(model)
+    assert rows.where("Kind = 'movie'").count() == ratings.select("MovieID").distinct().count()
+    clusters = factors.taste_clusters(model)
+    assert clusters.count() == ratings.select("CustomerID").distinct().count()
+    assert clusters.select("CustomerID").distinct().count() == clusters.count()
