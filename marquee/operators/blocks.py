@@ -30,6 +30,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.text import (
     cast_int_fields,
@@ -43,56 +44,87 @@ from marquee.functions.text import (
 DEFAULT_CHUNK_LINES = 1 << 17
 
 
+_FIXED_WIDTH = (
+    T.BooleanType,
+    T.ByteType,
+    T.ShortType,
+    T.IntegerType,
+    T.LongType,
+    T.FloatType,
+    T.DoubleType,
+    T.DateType,
+    T.TimestampType,
+)
+
+
 def carry_block_key(
     lines: DataFrame,
     *,
     file_col: str,
     chunk_col: str,
     order_col: str,
-    key_col: str,
+    is_key: Column,
+    key_fields: Mapping[str, Column],
     out_col: str,
     window_columns: Mapping[str, Callable[[WindowSpec], Column]] | None = None,
 ) -> DataFrame:
-    """Give every line the ``key_col`` value of the nearest line at or before it.
+    """Give every line the key of the nearest key line at or before it in its file.
+
+    Key lines are those where ``is_key`` holds; their key is the struct of
+    ``key_fields``. Lines are ordered by ``(chunk_col, order_col)`` within
+    ``file_col``; ``out_col`` is null before a file's first key line.
+    ``window_columns`` adds further columns computed over the same per-chunk
+    window, so they share its shuffle and sort.
 
-    ``key_col`` is non-null on header lines and null elsewhere. Lines are ordered
-    by ``(chunk_col, order_col)`` within ``file_col``. ``window_columns`` adds
-    further columns computed over the same per-chunk window, so they share its
-    shuffle and sort.
+    The per-chunk table takes fixed-width key fields with ``max_by`` in one hash
+    aggregate; text fields, when there are any, are fetched by a join with the
+    (sparse) key lines.
     """
+    staged = lines.withColumn("_is_key", is_key).withColumn(
+        "_key", F.when(F.col("_is_key"), F.struct(*[c.alias(n) for n, c in key_fields.items()]))
+    )
     in_chunk = Window.partitionBy(file_col, chunk_col).orderBy(order_col)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [make(in_chunk).alias(name) for name, make in (window_columns or {}).items()]
-    local = lines.select(
-        "*", F.last(key_col, ignorenulls=True).over(running).alias("_local_key"), *extra
+    local = staged.select(
+        "*", F.last("_key", ignorenulls=True).over(running).alias("_local_key"), *extra
     )
 
-    # The last key of every chunk. The aggregate keeps only the key's position, a
-    # fixed-width value that hash aggregation combines map-side; the key itself is
-    # fetched by a join with the (sparse) keyed lines.
-    chunk_last_pos = lines.groupBy(file_col, chunk_col).agg(
-        F.max(F.when(F.col(key_col).isNotNull(), F.col(order_col))).alias("_last_pos")
+    fields = staged.schema["_key"].dataType.fields
+    fixed = [f.name for f in fields if isinstance(f.dataType, _FIXED_WIDTH)]
+    other = [f.name for f in fields if f.name not in fixed]
+    position = F.when(F.col("_is_key"), F.col(order_col))
+    chunk_last = staged.groupBy(file_col, chunk_col).agg(
+        F.max(position).alias("_last_pos"),
+        *[F.max_by(F.col(f"_key.{name}"), position).alias(name) for name in fixed],
     )
-    keyed = (
-        lines.where(F.col(key_col).isNotNull())
-        .select(
-            file_col, chunk_col, F.col(order_col).alias("_last_pos"), F.col(key_col).alias("_chunk_key")
+    if other:
+        keyed = (
+            staged.where(F.col("_is_key"))
+            .select(
+                file_col,
+                chunk_col,
+                F.col(order_col).alias("_last_pos"),
+                *[F.col(f"_key.{name}").alias(name) for name in other],
+            )
+            .distinct()
         )
-        .distinct()
+        chunk_last = chunk_last.join(keyed, [file_col, chunk_col, "_last_pos"], "left")
+    chunk_key = F.when(
+        F.col("_last_pos").isNotNull(), F.struct(*[F.col(f.name) for f in fields])
     )
-    chunk_last = chunk_last_pos.join(keyed, [file_col, chunk_col, "_last_pos"], "left")
     earlier_chunks = (
         Window.partitionBy(file_col).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = chunk_last.select(
         file_col,
         chunk_col,
-        F.last("_chunk_key", ignorenulls=True).over(earlier_chunks).alias("_carried_key"),
+        F.last(chunk_key, ignorenulls=True).over(earlier_chunks).alias("_carried_key"),
     )
     return (
         local.join(carried, [file_col, chunk_col], "left")
         .withColumn(out_col, F.coalesce("_local_key", "_carried_key"))
-        .drop("_local_key", "_carried_key")
+        .drop("_local_key", "_carried_key", "_key", "_is_key")
     )
 
 
@@ -104,6 +136,7 @@ def annotate_blocks(
     chunk_col: str | None = None,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     count_copies: bool = False,
+    with_header_text: bool = False,
     line_columns: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Annotate each distinct line of a block log with its block.
@@ -115,15 +148,16 @@ def annotate_blocks(
     split's start offset) is the chunk.
 
     Adds ``Trimmed`` (the line without U+0000-U+0020 at either end),
-    ``IsHeader``, ``BlockHeader`` (trimmed text of the block's header, null for
-    lines before the file's first header), ``BlockLine`` (the header's position)
-    and ``BlockMovieID`` (the header's id when it is a valid 32-bit integer).
-    With ``count_copies``, ``Copies`` counts the rows that shared the position.
+    ``IsHeader``, ``BlockLine`` (the position of the block's header, null for
+    lines before the file's first header) and ``BlockMovieID`` (the header's id
+    when it is a valid 32-bit integer). With ``with_header_text``,
+    ``BlockHeader`` holds the trimmed header text. With ``count_copies``,
+    ``Copies`` counts the rows that shared the position.
 
     ``line_columns`` adds columns computed from each line's trimmed text
     before the shuffle (for example parsed record fields), so that everything
     after the window only combines ready values. The header's id is parsed once
-    on the header line and carried with its text.
+    on the header line and carried with it.
     """
     trimmed = trim_fields(F.col("value"))
     staged = lines.withColumn("Trimmed", trimmed).withColumn(
@@ -134,17 +168,12 @@ def annotate_blocks(
     if chunk_col is None:
         chunk_col = "_chunk"
         staged = staged.withColumn(chunk_col, F.expr(f"`{order_col}` div {int(chunk_lines)}"))
-    staged = staged.withColumn(
-        "_header",
-        F.when(
-            F.col("IsHeader"),
-            F.struct(
-                F.col(order_col).alias("line"),
-                F.col("Trimmed").alias("text"),
-                cast_int_fields(strip_header_suffix(F.col("Trimmed"))).alias("movie"),
-            ),
-        ),
-    )
+    key_fields = {
+        "line": F.col(order_col),
+        "movie": cast_int_fields(strip_header_suffix(F.col("Trimmed"))),
+    }
+    if with_header_text:
+        key_fields["text"] = F.col("Trimmed")
     window_columns: dict[str, Callable[[WindowSpec], Column]] = {
         "_repeat": lambda w: F.coalesce(F.lag(order_col).over(w) == F.col(order_col), F.lit(False))
     }
@@ -153,24 +182,26 @@ def annotate_blocks(
         file_col=file_col,
         chunk_col=chunk_col,
         order_col=order_col,
-        key_col="_header",
+        is_key=F.col("IsHeader"),
+        key_fields=key_fields,
         out_col="_block",
         window_columns=window_columns,
     )
     if count_copies:
         same_line = Window.partitionBy(file_col, chunk_col, order_col)
         annotated = annotated.withColumn("Copies", F.count(F.lit(1)).over(same_line))
-    return (
+    annotated = (
         annotated.where(~F.col("_repeat"))
-        .withColumn("BlockHeader", F.col("_block.text"))
         .withColumn("BlockLine", F.col("_block.line"))
         .withColumn("BlockMovieID", F.col("_block.movie"))
-        .drop("_header", "_block", "_repeat", "_chunk")
     )
+    if with_header_text:
+        annotated = annotated.withColumn("BlockHeader", F.col("_block.text"))
+    return annotated.drop("_block", "_repeat", "_chunk")
 
 
 def annotate_line_blocks(lines: DataFrame, *, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per distinct line with its header flag and its block's header text."""
-    return annotate_blocks(lines, chunk_lines=chunk_lines).select(
+    return annotate_blocks(lines, chunk_lines=chunk_lines, with_header_text=True).select(
         "source_file", "line_no", "value", "IsHeader", "BlockHeader"
     )

@@ -54,6 +54,7 @@ def classify_rating_lines(
     count_copies: bool = False,
     chunk_col: str | None = None,
     order_col: str = "line_no",
+    with_header_text: bool = False,
 ) -> DataFrame:
     """One row per distinct rating-log line with ``LineKind`` and, for ratings, the fields."""
     blocks = annotate_blocks(
@@ -62,6 +63,7 @@ def classify_rating_lines(
         chunk_col=chunk_col,
         chunk_lines=chunk_lines,
         count_copies=count_copies,
+        with_header_text=with_header_text,
         line_columns=RECORD_FIELDS,
     )
     parsed = (
@@ -75,7 +77,7 @@ def classify_rating_lines(
     kind = (
         F.when(F.col("IsHeader") & F.col("BlockMovieID").isNotNull(), F.lit("header"))
         .when(F.col("IsHeader"), F.lit("bad_header"))
-        .when(F.col("BlockHeader").isNull(), F.lit("orphan"))
+        .when(F.col("BlockLine").isNull(), F.lit("orphan"))
         .when(F.col("BlockMovieID").isNull(), F.lit("no_movie"))
         .when(well_formed, F.lit("rating"))
         .otherwise(F.lit("bad_record"))

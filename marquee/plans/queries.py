@@ -120,7 +120,9 @@ def title_dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_block_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.rating_block_index(classified_rating_lines(spark, tables_dir))
+    return audit.rating_block_index(
+        classified_rating_lines(spark, tables_dir, with_header_text=True)
+    )
 
 
 def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
