@@ -122,16 +122,23 @@ def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
 def customer_rating_bias(ratings: DataFrame) -> DataFrame:
     """Per customer, the mean of Rating minus the mean rating of the rated movie.
 
-    The per-movie means are one row per movie; Spark broadcasts them when they
-    measure small and shuffles both sides otherwise.
+    Ratings are summed once per customer and movie; the per-movie means are
+    derived from those sums, so both branches share one parse and one
+    exchange, and only one row per movie is joined back (broadcast when it
+    measures small).
     """
-    means = movie_stats(ratings).select("MovieID", "AvgRating")
+    pairs = ratings.groupBy("CustomerID", "MovieID").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("Rating").alias("_sum")
+    )
+    means = pairs.groupBy("MovieID").agg((F.sum("_sum") / F.sum("_n")).alias("_mean"))
     return (
-        ratings.join(means, "MovieID")
+        pairs.join(means, "MovieID")
         .groupBy("CustomerID")
         .agg(
-            F.count(F.lit(1)).alias("RatingCount"),
-            F.avg(F.col("Rating") - F.col("AvgRating")).alias("MeanDeviation"),
+            F.sum("_n").alias("RatingCount"),
+            ((F.sum("_sum") - F.sum(F.col("_n") * F.col("_mean"))) / F.sum("_n")).alias(
+                "MeanDeviation"
+            ),
         )
     )
 

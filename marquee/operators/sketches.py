@@ -7,11 +7,16 @@ group and task rather than the ratings themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.rating_lines import RATING_COLUMNS
 
+# Persists an intermediate table under a name and returns it re-read.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 # Relative standard deviation of the distinct-count sketches: 5 % is five
 # standard deviations away.
 DISTINCT_RSD = 0.01
@@ -57,15 +62,19 @@ def approx_customer_count_quantiles(
     )
 
 
-def approx_heavy_raters(ratings: DataFrame, share: float = 0.001) -> DataFrame:
+def approx_heavy_raters(
+    ratings: DataFrame, share: float = 0.001, keep: Keep | None = None
+) -> DataFrame:
     """Customers holding at least ``share`` of all ratings.
 
     Per-customer counts are combined map-side, so the shuffle carries at most
     one row per customer and task; the counts are exact, which is within any
-    error bound. The total is a scalar subquery over the same counts, so Spark
-    reuses their exchange instead of parsing twice.
+    error bound. ``keep`` writes the counts once, so the total (a scalar
+    subquery) and the filter read them instead of parsing the ratings twice.
     """
     counts = customer_rating_counts(ratings)
+    if keep is not None:
+        counts = keep(counts, "customer_counts")
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= F.lit(share) * total).select(
         "CustomerID", F.col("n").alias("ApproxCount")
@@ -130,6 +139,7 @@ def approx_similar_movie_pairs(
     rows_per_band: int = 3,
     candidate_floor: float = 0.3,
     seed: int = 17,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Movie pairs whose customer sets have a Jaccard similarity of at least ``threshold``.
 
@@ -140,10 +150,13 @@ def approx_similar_movie_pairs(
     agreement is below ``candidate_floor`` are dropped, and the rest are checked
     exactly: each candidate meets the customers of its smaller movie once, and
     a semi join counts those the larger movie shares. ``ApproxJaccard`` is that
-    exact similarity.
+    exact similarity. ``keep`` writes the distinct movie-customer pairs once,
+    since every later step reads them.
     """
     hashes = bands * rows_per_band
     sets = ratings.select("MovieID", "CustomerID").distinct()
+    if keep is not None:
+        sets = keep(sets, "movie_customers")
     sizes = sets.groupBy("MovieID").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_customers)
     eligible = sets.join(sizes.select("MovieID"), "MovieID", "left_semi")
     signatures = minhash_signatures(eligible, hashes, seed)

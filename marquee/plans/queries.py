@@ -243,8 +243,19 @@ def approx_customer_count_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return sketches.approx_customer_count_quantiles(ratings(spark, tables_dir))
 
 
+def _keeper(spark: SparkSession, purpose: str):
+    work = workspace.new_work_dir(spark, purpose)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return workspace.materialize(df, f"{work}/{name}")
+
+    return keep
+
+
 def approx_heavy_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_heavy_raters(ratings(spark, tables_dir))
+    return sketches.approx_heavy_raters(
+        ratings(spark, tables_dir), keep=_keeper(spark, "heavy-raters")
+    )
 
 
 def sample_ratings_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,4 +303,6 @@ def write_enriched_ratings_table(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_similar_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_similar_movie_pairs(ratings(spark, tables_dir))
+    return sketches.approx_similar_movie_pairs(
+        ratings(spark, tables_dir), keep=_keeper(spark, "similar-pairs")
+    )
