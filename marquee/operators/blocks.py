@@ -155,19 +155,26 @@ def annotate_blocks(
     ``Copies`` counts the rows that shared the position.
 
     ``line_columns`` adds columns computed from each line's trimmed text
-    before the shuffle (for example parsed record fields), so that everything
-    after the window only combines ready values. The header's id is parsed once
-    on the header line and carried with it.
+    (for example parsed record fields) right after the shuffle and before the
+    window, so that everything after the window only combines ready values. The
+    header's id is parsed once on the header line and carried with it.
     """
     trimmed = trim_fields(F.col("value"))
     staged = lines.withColumn("Trimmed", trimmed).withColumn(
         "IsHeader", detect_header_suffix(F.col("Trimmed"))
     )
-    for name, make in (line_columns or {}).items():
-        staged = staged.withColumn(name, make(F.col("Trimmed")))
     if chunk_col is None:
         chunk_col = "_chunk"
         staged = staged.withColumn(chunk_col, F.expr(f"`{order_col}` div {int(chunk_lines)}"))
+    # The one shuffle of all lines, on the window's partition key. Both the
+    # per-chunk window and the per-chunk table read it, so Spark scans the lines
+    # once and reuses the exchange; columns parsed below it are computed once
+    # per line, after the shuffle, and later filters cannot re-run them.
+    # A line without a file belongs to no block. Stating that here keeps both
+    # branches identical (the join would otherwise add it to one of them only).
+    staged = staged.where(F.col(file_col).isNotNull()).repartition(file_col, chunk_col)
+    for name, make in (line_columns or {}).items():
+        staged = staged.withColumn(name, make(F.col("Trimmed")))
     key_fields = {
         "line": F.col(order_col),
         "movie": cast_int_fields(strip_header_suffix(F.col("Trimmed"))),
