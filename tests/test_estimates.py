@@ -116,3 +116,32 @@ def test_factors_fit_ratings_better_than_the_mean(spark, sf001):
     clusters = factors.taste_clusters(model)
     assert clusters.count() == ratings.select("CustomerID").distinct().count()
     assert clusters.select("CustomerID").distinct().count() == clusters.count()
+
+
+def test_global_row_numbers_across_partitions(spark):
+    from marquee.operators import ranking
+
+    df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("v"))
+    numbered = ranking.global_row_numbers(df, [F.col("v").desc()])
+    rows = sorted((r["Position"], r["v"]) for r in numbered.collect())
+    assert [p for p, _ in rows] == list(range(1, 1001))
+    assert [v for _, v in rows] == sorted(range(1000), reverse=True)
+
+
+def test_recommendations_equal_ranking_every_unrated_movie(spark, sf001):
+    recommendations = modeling.recommend_movies_per_customer(spark, sf001).collect()
+    ratings = q.ratings(spark, sf001)
+    _, movie_bias, _ = models.fit_baseline(models.on_scale(ratings), lambda df, name: df)
+    bias = {r["Id"]: r["Bias"] for r in movie_bias.collect()}
+    catalogue = sorted(r["MovieID"] for r in q.title_dimension(spark, sf001).collect())
+    order = sorted(catalogue, key=lambda m: (-bias.get(m, 0.0), m))
+    rated: dict[int, set] = {}
+    for customer, movie in ratings.select("CustomerID", "MovieID").distinct().collect():
+        rated.setdefault(customer, set()).add(movie)
+    got: dict[int, list] = {}
+    for row in sorted(recommendations, key=lambda r: (r["CustomerID"], r["Rank"])):
+        got.setdefault(row["CustomerID"], []).append(row["MovieID"])
+        assert 1.0 <= row["Prediction"] <= 5.0
+    assert got.keys() == rated.keys()
+    for customer, movies in rated.items():
+        assert got[customer] == [m for m in order if m not in movies][:10]
