@@ -41,7 +41,11 @@ from marquee.functions.text import (
 
 # Lines per chunk for inputs that carry line numbers. A window partition holds at
 # most this many lines (times the number of deliveries of a file).
-DEFAULT_CHUNK_LINES = 1 << 17
+DEFAULT_CHUNK_LINES = 1 << 13
+
+# Chunks per group when headers are carried from chunk to chunk; a file of any
+# length needs one row per group in the outermost window.
+CHUNKS_PER_GROUP = 1 << 12
 
 
 _FIXED_WIDTH = (
@@ -113,13 +117,12 @@ def carry_block_key(
     chunk_key = F.when(
         F.col("_last_pos").isNotNull(), F.struct(*[F.col(f.name) for f in fields])
     )
-    earlier_chunks = (
-        Window.partitionBy(file_col).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = chunk_last.select(
-        file_col,
-        chunk_col,
-        F.last(chunk_key, ignorenulls=True).over(earlier_chunks).alias("_carried_key"),
+    carried = carry_from_earlier(
+        chunk_last.select(file_col, chunk_col, chunk_key.alias("_chunk_key")),
+        file_col=file_col,
+        position_col=chunk_col,
+        key_col="_chunk_key",
+        out_col="_carried_key",
     )
     return (
         local.join(carried, [file_col, chunk_col], "left")
@@ -128,6 +131,49 @@ def carry_block_key(
     )
 
 
+def carry_from_earlier(
+    table: DataFrame,
+    *,
+    file_col: str,
+    position_col: str,
+    key_col: str,
+    out_col: str,
+    group_size: int = CHUNKS_PER_GROUP,
+) -> DataFrame:
+    """For each row, the last non-null ``key_col`` among rows of its file at a smaller position.
+
+    ``table`` has one row per ``(file, position)``. Positions are grouped by
+    ``group_size``: a window per ``(file, group)`` carries keys inside a group,
+    and a window per file over one row per group carries them across groups, so
+    no window partition holds more than ``group_size`` rows or one row per group
+    of the file, however long the file is.
+    """
+    grouped = table.withColumn("_group", F.expr(f"`{position_col}` div {int(group_size)}"))
+    in_group = Window.partitionBy(file_col, "_group").orderBy(position_col)
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within = grouped.select(
+        file_col,
+        position_col,
+        "_group",
+        F.last(key_col, ignorenulls=True)
+        .over(in_group.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_within"),
+        F.last(key_col, ignorenulls=True).over(whole_group).alias("_group_last"),
+    )
+    groups = within.select(file_col, "_group", "_group_last").distinct()
+    earlier_groups = (
+        Window.partitionBy(file_col).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    across = groups.select(
+        file_col,
+        "_group",
+        F.last("_group_last", ignorenulls=True).over(earlier_groups).alias("_across"),
+    )
+    return within.join(across, [file_col, "_group"], "left").select(
+        file_col, position_col, F.coalesce("_within", "_across").alias(out_col)
+    )
+
+
 def annotate_blocks(
     lines: DataFrame,
     *,

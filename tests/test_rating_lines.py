@@ -110,3 +110,18 @@ def test_complete_rows_equal_parsed_rows(spark):
     files = {"a.txt": ["1:", "10,NULL,2005-01-01", "NULL,3,2005-01-01", "10,3,NULL", "10,3,2005-01-01", "11,2,2005-2-3"]}
     table = rating_table(spark, files)
     assert _rows(rating_lines.filter_complete_ratings(table)) == _rows(rating_lines.parse_ratings(table))
+
+
+def test_carry_across_many_chunk_groups(spark):
+    from marquee.operators.blocks import carry_from_earlier
+
+    rows = [("f", p, {3: "a", 9: "b", 40: "c"}.get(p)) for p in range(60)] + [("g", 5, "z"), ("g", 70, None)]
+    table = spark.createDataFrame(rows, "file string, pos long, key string")
+    got = {
+        (r["file"], r["pos"]): r["prev"]
+        for r in carry_from_earlier(table, file_col="file", position_col="pos", key_col="key", out_col="prev", group_size=4).collect()
+    }
+    for p in range(60):
+        earlier = [k for q, k in {3: "a", 9: "b", 40: "c"}.items() if q < p]
+        assert got[("f", p)] == (earlier[-1] if earlier else None)
+    assert got[("g", 5)] is None and got[("g", 70)] == "z"
