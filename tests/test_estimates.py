@@ -118,11 +118,14 @@ def test_factors_fit_ratings_better_than_the_mean(spark, sf001):
     assert clusters.select("CustomerID").distinct().count() == clusters.count()
 
 
-def test_global_row_numbers_across_partitions(spark):
+def test_global_row_numbers_across_partitions(spark, scratch):
     from marquee.operators import ranking
+    from marquee.plans.workspace import materialize
 
     df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("v"))
-    numbered = ranking.global_row_numbers(df, [F.col("v").desc()])
+    numbered = ranking.global_row_numbers(
+        df, [F.col("v").desc()], lambda frame, name: materialize(frame, f"{scratch}/{name}")
+    )
     rows = sorted((r["Position"], r["v"]) for r in numbered.collect())
     assert [p for p, _ in rows] == list(range(1, 1001))
     assert [v for _, v in rows] == sorted(range(1000), reverse=True)
