@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +13,32 @@ def write_partitioned_by_month(df: DataFrame, table_dir: str, date_col: str = "D
     """Write ``df`` partitioned by the year and month of ``date_col``.
 
     Dynamic partition overwrite replaces only the partitions present in
-    ``df`` and leaves the others. Rows are clustered by partition before the
-    write, so each task writes few files. Returns one row per partition
-    written, ``(RatingYear, RatingMonth, Rows)``, read back from the table.
+    ``df`` and leaves the others. Rows are clustered by partition with a
+    rebalance, so each task writes few files and adaptive execution splits a
+    month that holds a large share of the rows across several writers. The
+    input is kept (memory and disk) for the write, so the months written are
+    listed without computing it again. Returns one row per partition written,
+    ``(RatingYear, RatingMonth, Rows)``, read back from the table.
     """
+    spark = df.sparkSession
     keyed = df.withColumn("RatingYear", F.year(date_col)).withColumn(
         "RatingMonth", F.month(date_col)
     )
-    (
-        keyed.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table_dir)
-    )
-    written = keyed.select(*PARTITION_COLUMNS).distinct()
-    table = df.sparkSession.read.parquet(table_dir)
+    keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            keyed.hint("rebalance", *PARTITION_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(table_dir)
+        )
+        # One row per month present: a short list.
+        months = [tuple(r) for r in keyed.select(*PARTITION_COLUMNS).distinct().collect()]
+    finally:
+        keyed.unpersist()
+    written = spark.createDataFrame(months, "RatingYear int, RatingMonth int")
+    table = spark.read.parquet(table_dir)
     return (
         table.join(written, list(PARTITION_COLUMNS), "left_semi")
         .groupBy(*PARTITION_COLUMNS)

@@ -75,3 +75,21 @@ def test_byte_order_mark_keeps_a_first_header_malformed(spark, scratch):
     got = sorted(tuple(r) for r in text_files.parse_rating_files(spark, f"{scratch}/logs").collect())
     assert got == expected_ratings(files)
     assert all(r[0] != 1 or r[1] == 12 for r in got)
+
+
+def test_month_partitions_overwrite_only_what_is_written(spark, scratch):
+    import datetime as dt
+
+    from marquee.sinks.tables import write_partitioned_by_month
+
+    schema = "MovieID int, CustomerID int, Rating int, Date date"
+    first = spark.createDataFrame(
+        [(1, 1, 5, dt.date(2005, 1, 3)), (1, 2, 4, dt.date(2005, 1, 9)), (2, 1, 3, dt.date(2005, 2, 1))], schema
+    )
+    written = {tuple(r[:2]): r[2] for r in write_partitioned_by_month(first, f"{scratch}/t").collect()}
+    assert written == {(2005, 1): 2, (2005, 2): 1}
+    second = spark.createDataFrame([(3, 3, 1, dt.date(2005, 2, 20))], schema)
+    written = {tuple(r[:2]): r[2] for r in write_partitioned_by_month(second, f"{scratch}/t").collect()}
+    assert written == {(2005, 2): 1}
+    table = spark.read.parquet(f"{scratch}/t")
+    assert sorted((r["RatingMonth"], r["MovieID"]) for r in table.collect()) == [(1, 1), (1, 1), (2, 3)]
