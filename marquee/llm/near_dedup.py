@@ -141,8 +141,11 @@ def confirmed_links(members: DataFrame, similarity_percent: int, shingle_words:
 
     def run(batches):
         for group in groups_of(batches, 3):
-            ids = group.column("class_id").to_numpy()
             sets = list(shingle_sets(group.column("text"), shingle_words))
+            filled = [k for k, s in enumerate(sets) if len(s)]
+            if len(filled) < 2:
+                continue
+            ids, sets = group.column("class_id").to_numpy()[filled], [sets[k] for k in filled]
             rows = np.stack([signature(s) for s in sets])
             sizes = np.array([len(s) for s in sets])
             parts, found = Parts(len(ids)), []
@@ -154,22 +157,49 @@ def confirmed_links(members: DataFrame, similarity_percent: int, shingle_words:
                 firsts.append(np.full(len(y), x))
                 seconds.append(y + x + 1)
                 shares.append(equal[y])
-            if firsts:
-                order = np.argsort(-np.concatenate(shares), kind="stable")
-                pairs = zip(np.concatenate(firsts)[order].tolist(), np.concatenate(seconds)[order].tolist())
-                for x, y in pairs:
-                    if parts.find(x) == parts.find(y):
-                        continue
-                    shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    if 100 * shared >= similarity_percent * (sizes[x] + sizes[y] - shared):
-                        parts.join(x, y)
-                        found.append((ids[x], ids[y]))
+            order = np.argsort(-np.concatenate(shares), kind="stable")
+            pairs = zip(np.concatenate(firsts)[order].tolist(), np.concatenate(seconds)[order].tolist())
+            for x, y in pairs:
+                if parts.find(x) == parts.find(y):
+                    continue
+                shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                if 100 * shared >= similarity_percent * (sizes[x] + sizes[y] - shared):
+                    parts.join(x, y)
+                    found.append((ids[x], ids[y]))
             yield link_rows(found)
 
     columns = members.select("cluster", "low", "high", "class_id", "text")
     return columns.mapInArrow(run, "a long, b long").distinct()
 
 
+FILTER_BITS = 1 << 26
+
+
+def likely_among(rows: DataFrame, column: str, ids: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` whose ``column`` is among ``ids``, and a few others that share a bit with one.
+
+    The bit map has a fixed size (8 MB), so it is broadcast however many ids there are; it
+    spares most other rows the shuffle of the join that follows.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
+    bits = (
+        ids.select(place(id_column).alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits"))
+    )
+    position = F.bitmap_bit_position(place(column))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    is_set = F.expr("shiftright(cast(_byte as int), cast(_bit as int)) % 2 = 1")
+    return (
+        rows.withColumn("_bucket", F.bitmap_bucket_number(place(column)))
+        .join(F.broadcast(bits), "_bucket")
+        .withColumn("_byte", byte)
+        .withColumn("_bit", position % 8)
+        .where(is_set)
+        .drop("_bucket", "_bits", "_byte", "_bit")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 5, similarity_percent: int = 80
 ) -> DataFrame:
@@ -178,7 +208,8 @@ def near_duplicates(
     Documents are linked when the Jaccard similarity of their shingle sets is at least
     ``similarity_percent``; ``component_id`` is the smallest id reachable over links.
     Null and blank texts have no shingles and are components of their own; so is a row
-    without an id, whose component is null. Rows that repeat an id keep one row each.
+    without an id, whose component is null. Rows that repeat an id are one document with
+    several texts, and keep one row each.
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "near-duplicates")
@@ -198,10 +229,11 @@ def near_duplicates(
         F.col("node").alias("class_id"), F.col("component").alias("cluster")
     )
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    # One row gives the text where rows repeat an id.
-    first_text = texts.join(clusters.join(sizes, "cluster"), F.col("doc_id") == F.col("class_id"))
+    clustered = likely_among(texts, "doc_id", clusters, "class_id").join(
+        clusters.join(sizes, "cluster"), F.col("doc_id") == F.col("class_id")
+    )
     links = confirmed_links(
-        in_blocks(first_text.drop("doc_id"), "cluster", "class_id", "size"), similarity_percent, shingle_words
+        in_blocks(clustered.drop("doc_id"), "cluster", "class_id", "size"), similarity_percent, shingle_words
     )
     joined = connected_components(links, f"{work}/confirmed")
     of_class = classes.select(*same, "class_id").join(
