@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,7 +164,8 @@ def fingerprint_edits(documents: DataFrame, lexicon: np.ndarray, work_dir: str)
 
     After the last document comes the first. Rows without an id come last; rows alike in id
     are ordered by a hash of the text. Documents are dealt by ranges of ids, and each
-    task walks through its range; only the ends of the ranges are joined afterwards.
+    task walks through its range; only the ends of the ranges are joined afterwards. Texts
+    are shuffled compressed.
     """
     names = [part.split()[0] for part in EDITED.split(", ")]
     schema = EDITED + ", part int, edge string, edge_id long, text string"
@@ -178,12 +180,20 @@ def fingerprint_edits(documents: DataFrame, lexicon: np.ndarray, work_dir: str)
             [pa.array(c, k) for c, k in zip(columns, kinds)], [*names, "part", "edge", "edge_id", "text"]
         )
 
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = pa.array([compress((t or "").encode("utf-8")) for t in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["doc_id", "text_key", "packed"])
+
     def walk(batches):
         held, part = None, None
+        decompress = zstandard.ZstdDecompressor().decompress
+        unpack = lambda data: decompress(data).decode("utf-8")
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 few = batch.slice(at, 128)
-                texts, rows, edges = [t or "" for t in few.column(1).to_pylist()], [], []
+                texts, rows, edges = [unpack(t) for t in few.column(1).to_pylist()], [], []
                 if held is None:
                     part = few.column(2)[0].as_py()
                     edges.append((part, "first", None, texts[0]))
@@ -196,12 +206,13 @@ def fingerprint_edits(documents: DataFrame, lexicon: np.ndarray, work_dir: str)
         if held:
             yield table([], [(part, "last", held[0], held[1])])
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    order = [F.asc_nulls_last("doc_id"), "text_key"]
     walked = materialize(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+        .mapInArrow(pack, "doc_id long, text_key long, packed binary")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("part", F.spark_partition_id())
+        .select("doc_id", "packed", F.spark_partition_id().alias("part"))
         .mapInArrow(walk, schema),
         f"{work_dir}/walked",
     )
