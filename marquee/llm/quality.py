@@ -131,19 +131,25 @@ def fit_quality(training: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     any label 1 every text scores that prior, or 0.5 without labels.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = training.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"))
     ids = training.select("doc_id").join(known, "doc_id", "left")
     web, labelled, ones = ids.agg(F.count("*"), F.count("quality"), F.count(F.when(F.col("quality") == 1, 1))).first()
     prior = min(max(ones / labelled if labelled else 0.5, 0.01), 0.99)
     if not ones:
         parts = (2 * KNOTS) * len(FEATURES)
         return QualityModel(np.zeros((2 * KNOTS + 1, len(FEATURES))), np.zeros(parts), float(np.log(prior / (1 - prior))))
-    draw = F.pmod("place", F.lit(1_000_003)) / F.lit(1_000_003.0)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
     good = F.coalesce(F.col("quality") == 1, F.lit(False)) & (draw < sample / ones)
-    sampled = (
-        rows.join(known, "doc_id", "left")
-        .select("place", "text", good.alias("good"), (draw < sample / web).alias("web"))
+    # Chosen by id first: about 2 * sample ids at most, so that texts are not shuffled.
+    chosen = (
+        ids.select("doc_id", good.alias("good"), (draw < sample / web).alias("web"))
         .where(F.col("good") | F.col("web"))
+        .distinct()
+    )
+    sampled = (
+        training.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select(F.xxhash64("doc_id", "text").alias("place"), "text", "good", "web")
+        .limit(4 * sample)  # out of reach unless very many rows repeat an id
     )
 
     def run(batches):
