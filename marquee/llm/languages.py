@@ -111,8 +111,9 @@ def fit_languages(training: DataFrame, order: Column, sample: int = SAMPLE) -> L
     training = training.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rows, frequency = _document_frequencies(training)
     idf = np.log((1 + rows) / (1 + frequency)).astype(np.float32) + np.float32(0.05)
+    # One row per language, as many as the model itself has.
     sizes = training.groupBy("lang").agg(F.count("*").alias("rows"))
-    drawn = training.select("text", "lang", order.alias("place")).join(sizes, "lang").where(
+    drawn = training.select("text", "lang", order.alias("place")).join(F.broadcast(sizes), "lang").where(
         F.pmod("place", F.lit(1_000_000)) < F.lit(sample * 1_000_000.0) / F.col("rows")
     )
 
