@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x00, 0x21))
 
 # An optionally signed run of ASCII digits; the 32-bit range is checked by the cast.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 # A 4-digit year, then a 1-2 digit month and day, separated by hyphens.
-YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Exactly four ASCII digits, the only release-year texts usable as numbers.
-FOUR_DIGIT_YEAR = r"^[0-9]{4}$"
+FOUR_DIGIT_YEAR = r"^[0-9]{4}\z"
 
 
 def trim_fields(col: Column) -> Column:

@@ -275,7 +275,7 @@ def _movie_years(ratings: DataFrame, dimension: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.sum("Rating").alias("_sum")
     )
     known = dimension.where(is_four_digit_year(F.col("YearOfRelease"))).select(
-        "MovieID", "YearOfRelease", F.col("YearOfRelease").cast("int").alias("_release_year")
+        "MovieID", "YearOfRelease", F.col("YearOfRelease").try_cast("int").alias("_release_year")
     )
     return per_year.join(known, "MovieID")
 

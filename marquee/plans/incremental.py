@@ -26,7 +26,7 @@ def ingest_new_rating_files(lines: DataFrame, table_dir: str) -> DataFrame:
     spark = lines.sparkSession
     ledger_dir = f"{table_dir}/ledger"
     files = HadoopFiles(spark, table_dir)
-    if files.exists(ledger_dir):
+    if files.any_part(f"{ledger_dir}/run=*"):
         ledger = spark.read.parquet(ledger_dir)
         run = (ledger.agg(F.max("run")).first()[0] or 0) + 1
         fresh = lines.join(ledger.select("source_file").distinct(), "source_file", "left_anti")

@@ -31,6 +31,11 @@ class HadoopFiles:
         names = [s.getPath().toString() for s in statuses]
         return sorted(n for n in names if n.rsplit("/", 1)[-1].startswith("part-") and n.endswith(suffix))
 
+    def any_part(self, folders: str) -> bool:
+        """Whether a folder that matches the pattern holds a finished data file. A write that
+        was stopped leaves a folder without any."""
+        return bool(self.fs.globStatus(self.path(f"{folders}/part-*")))
+
     def mkdirs(self, folder: str) -> None:
         self.fs.mkdirs(self.path(folder))
 

@@ -102,7 +102,7 @@ def scan_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     part of the delivered first line (it makes a first header malformed), so it
     is put back on the first line of each file that starts with one.
     """
-    text = spark.read.text(paths)
+    text = spark.read.text(paths, lineSep="\n")
     lines = text.select(
         same_file_uri(F.col("_metadata.file_path")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
@@ -137,7 +137,7 @@ def scan_title_catalog(spark: SparkSession, path: str | list[str]) -> DataFrame:
     title rules need no line order, so each line keeps only its file, read split
     and in-split position as lineage.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),

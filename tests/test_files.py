@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from lines import expected_ratings
+from marquee.sources import tables
 from marquee.plans import text_files
 from marquee.sinks import csv_reports
 
@@ -93,3 +94,10 @@ def test_month_partitions_overwrite_only_what_is_written(spark, scratch):
     assert written == {(2005, 2): 1}
     table = spark.read.parquet(f"{scratch}/t")
     assert sorted((r["RatingMonth"], r["MovieID"]) for r in table.collect()) == [(1, 1), (1, 1), (2, 3)]
+
+
+def test_carriage_returns_inside_lines_stay(spark, scratch):
+    with open(f"{scratch}/titles.txt", "w", newline="") as file:
+        file.write("1,1999,One\rTwo\n2,2000,Three\r\n")
+    values = [r.value for r in tables.scan_title_catalog(spark, f"{scratch}/titles.txt").collect()]
+    assert sorted(values) == ["1,1999,One\rTwo", "2,2000,Three\r"]
