@@ -38,15 +38,31 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 def rating_stats(ratings: DataFrame) -> DataFrame:
     """Five rows ``(summary, Rating)``: count, mean, sample stddev, min and max as text.
 
-    One aggregate pass computes all five; ``stack`` turns the single row into
-    the five report rows.
+    Ratings are counted by value and then summed as whole numbers, so the texts are the
+    same to the last digit however the rows are partitioned. ``stack`` turns the single
+    row into the five report rows.
     """
-    stats = ratings.agg(
-        F.count("Rating").cast("string").alias("count"),
-        F.avg("Rating").cast("string").alias("mean"),
-        F.stddev_samp("Rating").cast("string").alias("stddev"),
-        F.min("Rating").cast("string").alias("min"),
-        F.max("Rating").cast("string").alias("max"),
+    times, value = F.col("count").cast("decimal(20,0)"), F.col("Rating").cast("decimal(10,0)")
+    sums = value_counts(ratings.where(F.col("Rating").isNotNull()), "Rating").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n"),
+        F.sum(times * value).alias("total"),
+        F.sum(times * value * value).alias("squares"),
+        F.min("Rating").alias("min"),
+        F.max("Rating").alias("max"),
+    )
+    n, total, squares = (F.col(c).cast("double") for c in ("n", "total", "squares"))
+    # n * squares - total ** 2, exact unless it has more than 38 digits.
+    spread = F.coalesce(
+        F.expr("try_subtract(try_multiply(cast(n AS decimal(20,0)), squares), try_multiply(total, total))")
+        .cast("double"),
+        n * squares - total * total,
+    )
+    stats = sums.select(
+        F.col("n").cast("string").alias("count"),
+        F.when(n > 0, total / n).cast("string").alias("mean"),
+        F.when(n > 1, F.sqrt(spread / (n * (n - 1)))).cast("string").alias("stddev"),
+        F.col("min").cast("string").alias("min"),
+        F.col("max").cast("string").alias("max"),
     )
     return stats.select(
         F.expr(

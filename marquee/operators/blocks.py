@@ -17,11 +17,11 @@ levels:
    last header of all earlier chunks; it is joined back on ``(file, chunk)`` to
    fill lines that precede the first header of their chunk.
 
-Level 1 costs one shuffle of the lines; level 2 is a hash aggregate with
-map-side combine whose output has one row per chunk, plus a join with the header
-lines alone, so the join back either broadcasts it (when Spark measures it
-small) or shuffles only that side, since the lines are already partitioned on
-``(file, chunk)``. Headers never carry from one file to another.
+Level 1 costs one shuffle of the lines. Level 2 reads the lines where they are
+stored, before that shuffle: its hash aggregate combines on the map side and moves
+about one row per chunk. The join back either broadcasts that table (when Spark
+measures it small) or shuffles only that side, since the lines are already
+partitioned on ``(file, chunk)``. Headers never carry from one file to another.
 """
 
 from __future__ import annotations
@@ -63,6 +63,7 @@ _FIXED_WIDTH = (
 
 def carry_block_key(
     lines: DataFrame,
+    unshuffled: DataFrame,
     *,
     file_col: str,
     chunk_col: str,
@@ -80,13 +81,14 @@ def carry_block_key(
     ``window_columns`` adds further columns computed over the same per-chunk
     window, so they share its shuffle and sort.
 
-    The per-chunk table takes fixed-width key fields with ``max_by`` in one hash
-    aggregate; text fields, when there are any, are fetched by a join with the
+    ``lines`` are partitioned by ``(file_col, chunk_col)``; ``unshuffled`` are the same
+    lines as they are read, from which the per-chunk table is built. That table takes
+    fixed-width key fields with ``max_by`` in one hash aggregate; text fields, when there are any, are fetched by a join with the
     (sparse) key lines.
     """
-    staged = lines.withColumn("_is_key", is_key).withColumn(
-        "_key", F.when(F.col("_is_key"), F.struct(*[c.alias(n) for n, c in key_fields.items()]))
-    )
+    key = F.when(F.col("_is_key"), F.struct(*[c.alias(n) for n, c in key_fields.items()]))
+    staged = lines.withColumn("_is_key", is_key).withColumn("_key", key)
+    stored = unshuffled.withColumn("_is_key", is_key).withColumn("_key", key)
     in_chunk = Window.partitionBy(file_col, chunk_col).orderBy(order_col)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [make(in_chunk).alias(name) for name, make in (window_columns or {}).items()]
@@ -98,13 +100,13 @@ def carry_block_key(
     fixed = [f.name for f in fields if isinstance(f.dataType, _FIXED_WIDTH)]
     other = [f.name for f in fields if f.name not in fixed]
     position = F.when(F.col("_is_key"), F.col(order_col))
-    chunk_last = staged.groupBy(file_col, chunk_col).agg(
+    chunk_last = stored.groupBy(file_col, chunk_col).agg(
         F.max(position).alias("_last_pos"),
         *[F.max_by(F.col(f"_key.{name}"), position).alias(name) for name in fixed],
     )
     if other:
         keyed = (
-            staged.where(F.col("_is_key"))
+            stored.where(F.col("_is_key"))
             .select(
                 file_col,
                 chunk_col,
@@ -205,20 +207,21 @@ def annotate_blocks(
     window, so that everything after the window only combines ready values. The
     header's id is parsed once on the header line and carried with it.
     """
-    trimmed = trim_fields(F.col("value"))
-    staged = lines.withColumn("Trimmed", trimmed).withColumn(
-        "IsHeader", detect_header_suffix(F.col("Trimmed"))
-    )
+
+    def with_header_flag(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("Trimmed", trim_fields(F.col("value"))).withColumn(
+            "IsHeader", detect_header_suffix(F.col("Trimmed"))
+        )
+
     if chunk_col is None:
         chunk_col = "_chunk"
-        staged = staged.withColumn(chunk_col, F.expr(f"`{order_col}` div {int(chunk_lines)}"))
-    # The one shuffle of all lines, on the window's partition key. Both the
-    # per-chunk window and the per-chunk table read it, so Spark scans the lines
-    # once and reuses the exchange; columns parsed below it are computed once
-    # per line, after the shuffle, and later filters cannot re-run them.
-    # A line without a file belongs to no block. Stating that here keeps both
-    # branches identical (the join would otherwise add it to one of them only).
-    staged = staged.where(F.col(file_col).isNotNull()).repartition(file_col, chunk_col)
+        lines = lines.withColumn(chunk_col, F.expr(f"`{order_col}` div {int(chunk_lines)}"))
+    # A line without a file belongs to no block.
+    lines = lines.where(F.col(file_col).isNotNull())
+    # The one shuffle of all lines, on the window's partition key. It moves the stored
+    # columns alone; columns parsed below it are computed once per line, after the
+    # shuffle, and later filters cannot re-run them.
+    staged = with_header_flag(lines.repartition(file_col, chunk_col))
     for name, make in (line_columns or {}).items():
         staged = staged.withColumn(name, make(F.col("Trimmed")))
     key_fields = {
@@ -232,6 +235,7 @@ def annotate_blocks(
     }
     annotated = carry_block_key(
         staged,
+        with_header_flag(lines),
         file_col=file_col,
         chunk_col=chunk_col,
         order_col=order_col,

@@ -93,6 +93,13 @@ def classify_rating_lines(
     )
 
 
+def line_outcomes(classified: DataFrame, *extra: str) -> DataFrame:
+    """What became of each line, in the form that is worth storing: the fields of a rating,
+    or the text of any other line. ``rating_rows`` and ``quarantined_rows`` read it."""
+    text = F.when(F.col("LineKind") != "rating", F.col("value")).alias("value")
+    return classified.select("source_file", "line_no", *extra, text, *RATING_COLUMNS, "LineKind")
+
+
 def rating_rows(classified: DataFrame, *extra: str) -> DataFrame:
     """The rating lines of a classification, typed, with optional lineage columns."""
     return classified.where(F.col("LineKind") == "rating").select(*extra, *RATING_COLUMNS)

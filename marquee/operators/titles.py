@@ -68,10 +68,12 @@ def parse_titles(lines: DataFrame) -> DataFrame:
 
 def quarantine_title_lines(lines: DataFrame) -> DataFrame:
     """Non-blank catalog lines that cannot be parsed, with the reason."""
-    return (
-        classify_title_lines(lines)
-        .where(F.col("TitleKind").isin(*REJECT_REASONS))
-        .select("source_file", "line_no", "value", F.col("TitleKind").alias("Reason"))
+    return quarantined_titles(classify_title_lines(lines))
+
+
+def quarantined_titles(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("TitleKind").isin(*REJECT_REASONS)).select(
+        "source_file", "line_no", "value", F.col("TitleKind").alias("Reason")
     )
 
 

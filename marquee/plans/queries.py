@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder that holds ``rating_lines``,
 ``title_lines``, ``probe_lines`` and ``qualifying_lines`` as Parquet, and returns
-a lazy DataFrame; nothing runs until a sink or action asks for rows.
+a DataFrame. Most are lazy; jobs that write tables or reports do so when called, below
+the shared work root, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -41,8 +42,27 @@ def known_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titles.parse_titles(title_lines_table(spark, tables_dir))
 
 
+def write_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify the log once and write every line's outcome, one folder per kind of line:
+    the typed ratings, and beside them the lines rejected for each reason."""
+    return workspace.materialize(
+        rating_lines.line_outcomes(classified_rating_lines(spark, tables_dir)),
+        workspace.new_work_dir(spark, "rating-lines"),
+        partition_by=["LineKind"],
+    )
+
+
+def write_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify the catalog once and write it, one folder per kind of line."""
+    return workspace.materialize(
+        titles.classify_title_lines(title_lines_table(spark, tables_dir)),
+        workspace.new_work_dir(spark, "title-lines"),
+        partition_by=["TitleKind"],
+    )
+
+
 def parse_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings(spark, tables_dir)
+    return rating_lines.rating_rows(write_rating_lines(spark, tables_dir))
 
 
 def annotate_line_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +70,7 @@ def annotate_line_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rating_lines.quarantine_rating_lines(rating_lines_table(spark, tables_dir))
+    return rating_lines.quarantined_rows(write_rating_lines(spark, tables_dir))
 
 
 def filter_complete_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,11 +78,11 @@ def filter_complete_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return known_titles(spark, tables_dir)
+    return titles.filter_known_year(write_title_lines(spark, tables_dir)).select(*titles.TITLE_COLUMNS)
 
 
 def quarantine_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return titles.quarantine_title_lines(title_lines_table(spark, tables_dir))
+    return titles.quarantined_titles(write_title_lines(spark, tables_dir))
 
 
 def title_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

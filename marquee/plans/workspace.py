@@ -30,10 +30,11 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage.
 
     Unlike a local checkpoint, the written table survives the loss of any
-    executor, and later stages read only the columns they need.
+    executor, and later stages read only the columns they need. The schema is given,
+    so a table without rows, which may have no files, reads back empty.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

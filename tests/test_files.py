@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Observation
+
 from lines import expected_ratings
 from marquee.sources import tables
 from marquee.plans import text_files
@@ -101,3 +103,22 @@ def test_carriage_returns_inside_lines_stay(spark, scratch):
         file.write("1,1999,One\rTwo\n2,2000,Three\r\n")
     values = [r.value for r in tables.scan_title_catalog(spark, f"{scratch}/titles.txt").collect()]
     assert sorted(values) == ["1,1999,One\rTwo", "2,2000,Three\r"]
+
+
+def test_line_breaks_in_values_survive_a_report(spark, scratch):
+    schema = "MovieID int, Title string"
+    rows = [(1, "a\rb"), (2, "a\nb"), (3, "a\r\nb"), (4, '"\n'), (5, "plain")]
+    df = spark.createDataFrame(rows, schema)
+    csv_reports.sink_csv(df, f"{scratch}/report")
+    written = Observation()
+    named = csv_reports.export_named_report(df, f"{scratch}/named", "titles.csv", f"{scratch}/stage", written=written)
+    for path in (f"{scratch}/report", named):
+        assert sorted(tuple(r) for r in csv_reports.read_report(spark, path, df.schema).collect()) == rows
+    assert written.get == {"rows": len(rows)}
+
+
+def test_rows_of_an_empty_report_are_counted(spark, scratch):
+    written = Observation()
+    empty = spark.createDataFrame([], "MovieID int, Title string")
+    csv_reports.export_named_report(empty, f"{scratch}/named", "titles.csv", f"{scratch}/stage", written=written)
+    assert written.get == {"rows": 0}

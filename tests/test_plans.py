@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from marquee.operators import rating_lines
 from marquee.plans import queries as q
 
 
@@ -10,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_parse_plan_has_no_python_and_no_single_partition_window(spark, sf001):
-    plan = _plan(q.parse_ratings(spark, sf001))
+    plan = _plan(q.ratings(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
     assert "Window" in plan
@@ -30,3 +33,24 @@ def test_catalog_join_is_broadcast(spark, sf001):
 def test_top_k_is_distributed(spark, sf001):
     plan = q.most_rated_movies(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [q.annotate_line_blocks, q.rating_block_index, q.file_ingest_audit, q.classified_rating_lines]
+)
+def test_lines_are_shuffled_once(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    # The other exchanges move a row per chunk, header or group, never the lines' texts.
+    carriers = [line for line in plan.splitlines() if "Exchange hashpartitioning(source_file" in line]
+    assert carriers
+
+
+def test_every_line_is_written_once_with_its_outcome(spark, sf001):
+    written = q.write_rating_lines(spark, sf001)
+    lines = q.rating_lines_table(spark, sf001).select("source_file", "line_no").distinct()
+    assert written.count() == lines.count()
+    assert written.select("source_file", "line_no").exceptAll(lines).count() == 0
+    folders = {path.split("LineKind=")[1].split("/")[0] for path in written.inputFiles()}
+    assert folders == {"header", "rating", *rating_lines.REJECT_REASONS}
+    assert written.where("LineKind = 'rating' and (value is not null or Rating is null)").count() == 0
