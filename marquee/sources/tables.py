@@ -42,8 +42,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, path: str | list[str], fmt: str = "text") -> DataFrame:
-    """Load a path in a named format; with ``text``, one row per line in ``value``."""
-    return spark.read.format(fmt).load(path)
+    """Load a path in a named format; with ``text``, one row per line in ``value``. Only a
+    line feed ends a line, so carriage returns stay in the text."""
+    return spark.read.format(fmt).option("lineSep", "\n").load(path)
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
@@ -102,7 +103,7 @@ def scan_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     part of the delivered first line (it makes a first header malformed), so it
     is put back on the first line of each file that starts with one.
     """
-    text = spark.read.text(paths, lineSep="\n")
+    text = scan_text_lines(spark, paths)
     lines = text.select(
         same_file_uri(F.col("_metadata.file_path")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
@@ -137,7 +138,7 @@ def scan_title_catalog(spark: SparkSession, path: str | list[str]) -> DataFrame:
     title rules need no line order, so each line keeps only its file, read split
     and in-split position as lineage.
     """
-    lines = spark.read.text(path, lineSep="\n")
+    lines = scan_text_lines(spark, path)
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),

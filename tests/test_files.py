@@ -122,3 +122,9 @@ def test_rows_of_an_empty_report_are_counted(spark, scratch):
     empty = spark.createDataFrame([], "MovieID int, Title string")
     csv_reports.export_named_report(empty, f"{scratch}/named", "titles.csv", f"{scratch}/stage", written=written)
     assert written.get == {"rows": 0}
+
+
+def test_union_by_name_keeps_duplicates_and_matches_names(spark):
+    left = spark.createDataFrame([(1, "a")], "id int, name string")
+    right = spark.createDataFrame([("a", 1), ("b", 2)], "name string, id int")
+    assert sorted(map(tuple, tables.union_by_name([left, right]).collect())) == [(1, "a"), (1, "a"), (2, "b")]
