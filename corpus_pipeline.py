@@ -34,12 +34,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat an id one stays. Rows without an id can't be told apart and stay.
     """
-    found = near_dedup.near_duplicates(docs)
-    others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    found = near_dedup.near_duplicates(docs).where(F.col("doc_id").isNotNull())
+    by_id = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    special = materialize(
+        by_id.where((F.col("doc_id") != F.col("component_id")) | (F.col("rows") > 1)),
+        new_work_dir(spark, "near-duplicate-ids"),
+    )
+    single = docs.join(special.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = special.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    once = (
+        near_dedup.likely_among(docs, "doc_id", repeated, "doc_id")
+        .join(repeated, "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
+    )
+    return single.unionByName(once.select(*docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -200,6 +200,15 @@ def likely_among(rows: DataFrame, column: str, ids: DataFrame, id_column: str) -
     )
 
 
+def links_of_repeated_ids(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """``a, b`` of classes that hold different texts of one document."""
+    several = sketches.groupBy("doc_id").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+    texts = sketches.join(several, "doc_id").select("doc_id", "n_shingles", "set_hash").distinct()
+    texts = texts.join(classes.drop("registers"), ["n_shingles", "set_hash"])
+    first = texts.groupBy("doc_id").agg(F.min("class_id").alias("b"))
+    return texts.join(first, "doc_id").select(F.col("class_id").alias("a"), "b").where("a != b")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 5, similarity_percent: int = 80
 ) -> DataFrame:
@@ -235,6 +244,7 @@ def near_duplicates(
     links = confirmed_links(
         in_blocks(clustered.drop("doc_id"), "cluster", "class_id", "size"), similarity_percent, shingle_words
     )
+    links = links.unionByName(links_of_repeated_ids(with_id, classes))
     joined = connected_components(links, f"{work}/confirmed")
     of_class = classes.select(*same, "class_id").join(
         joined.withColumnRenamed("node", "class_id"), "class_id", "left"
