@@ -9,12 +9,12 @@ that proved impossible is never tried again, so a word takes linear time.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import math
 import re
 import unicodedata
+import weakref
 from collections.abc import Iterator
 
 import ahocorasick
@@ -177,10 +177,13 @@ class WordBpe:
 
 
 class _Remembered(dict):
-    """What was computed for the keys seen so far; starts anew at CACHED_ENTRIES."""
+    """What was computed for the keys seen so far; starts anew at CACHED_ENTRIES.
+
+    It refers to its encoder weakly, so that both are freed as soon as a task ends.
+    """
 
     def __init__(self, codec: WordBpe):
-        self._codec = codec
+        self._codec = weakref.proxy(codec)
 
     def __missing__(self, key):
         value = self.find(key)
@@ -236,11 +239,6 @@ class _Runs(_Remembered):
         return " ".join(ids), sum(counts), " ".join(decoded)
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(definition: str) -> WordBpe:
-    return WordBpe(definition)
-
-
 def encode_documents(documents: DataFrame, definition: str, id_column: str = "doc_id") -> DataFrame:
     """``id, token_ids`` of every whole text; a null text has no tokens.
 
@@ -250,7 +248,7 @@ def encode_documents(documents: DataFrame, definition: str, id_column: str = "do
     kind = documents.schema[id_column].dataType.simpleString()
 
     def encode(batches):
-        codec = _codec(definition)
+        codec = WordBpe(definition)
         for batch in batches:
             for part in _small(batch):
                 ids = [codec.encode(t or "") for t in part.column(1).to_pylist()]
@@ -268,7 +266,7 @@ def token_digests(documents: DataFrame, definition: str) -> DataFrame:
     of its decoding, to compare tokenizations without storing them."""
 
     def digest(batches):
-        codec = _codec(definition)
+        codec = WordBpe(definition)
         for batch in batches:
             for part in _small(batch):
                 rows = [codec.digest(t or "") for t in part.column(1).to_pylist()]

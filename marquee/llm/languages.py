@@ -39,7 +39,11 @@ def _buckets() -> np.ndarray:
     """The bucket of each trigram of symbols below 256."""
     global _BUCKET
     if _BUCKET is None:
-        _BUCKET = (mix(np.arange(1 << 24, dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.uint16)
+        table = np.empty((256, 1 << 16), np.uint16)
+        for first in range(256):  # in parts, for their 64-bit hashes take far more room
+            grams = np.arange(first << 16, (first + 1) << 16, dtype=np.uint64)
+            table[first] = mix(grams) % np.uint64(BUCKETS)
+        _BUCKET = table.ravel()
         _BUCKET[0] = 0
     return _BUCKET
 
