@@ -57,7 +57,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     draw = mixing.draw_of(F.col("doc_id"), F.col("text"), mix.seed)
     columns = ["source", size.alias("size"), draw.alias("draw"), mixing.size_preference(size).alias("preference")]
     sizes = materialize(docs.select(*columns), new_work_dir(spark, "mix-sizes"))
-    cuts = mixing.source_cuts(sizes, mix)
+    # Written, so that Spark knows its size, a row per source, before it plans the join.
+    cuts = materialize(mixing.source_cuts(sizes, mix), new_work_dir(spark, "mix-cuts"))
     own = F.struct(*docs.columns).alias("document")
     chosen = mixing.choose_copies(docs.select(own, *columns), cuts).where("copies > 0")
     return chosen.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

@@ -26,7 +26,7 @@ WORD_END = "</w>"
 _END = "\uffff"
 """One letter in place of the word end, which no text can spell out of other letters."""
 
-CACHED_ENTRIES = 300_000
+CACHED_ENTRIES = 150_000
 """Words, and token pairs, that a task remembers; beyond this it starts anew."""
 
 # White space as the vocabulary's word pattern understands it.

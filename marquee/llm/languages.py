@@ -32,18 +32,17 @@ _SYMBOL = np.zeros(256, np.uint64)
 for _k in range(26):
     _SYMBOL[ord("a") + _k] = _SYMBOL[ord("A") + _k] = _k + 1
 _SYMBOL[128:] = np.arange(128) + 27
+SYMBOLS = 155
 _BUCKET = None
 
 
 def _buckets() -> np.ndarray:
-    """The bucket of each trigram of symbols below 256."""
+    """The bucket of each trigram of symbols."""
     global _BUCKET
     if _BUCKET is None:
-        table = np.empty((256, 1 << 16), np.uint16)
-        for first in range(256):  # in parts, for their 64-bit hashes take far more room
-            grams = np.arange(first << 16, (first + 1) << 16, dtype=np.uint64)
-            table[first] = mix(grams) % np.uint64(BUCKETS)
-        _BUCKET = table.ravel()
+        one = np.arange(SYMBOLS, dtype=np.uint64)
+        grams = one[:, None, None] << np.uint64(16) | one[:, None] << np.uint64(8) | one
+        _BUCKET = (mix(grams.ravel()) % np.uint64(BUCKETS)).astype(np.uint16)
         _BUCKET[0] = 0
     return _BUCKET
 
@@ -54,7 +53,7 @@ def trigram_counts(column: pa.Array):
     for first, data, offsets in text_slices(column):
         symbols = _SYMBOL[data].astype(np.uint32)
         grams = np.zeros(len(data), np.uint32)
-        grams[2:] = symbols[:-2] << 16 | symbols[1:-1] << 8 | symbols[2:]
+        grams[2:] = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
         buckets = table[grams]
         for at in range(0, len(offsets) - 1, 256):
             bounds = offsets[at : at + 257].tolist()

@@ -47,7 +47,8 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     sized = materialize(sized, new_work_dir(spark, "mix-sizes"))
     sized = sized.withColumn("preference", mixing.size_preference(F.col("size")))
-    return mixing.choose_copies(sized, mixing.source_cuts(sized, mix)).select(
+    cuts = materialize(mixing.source_cuts(sized, mix), new_work_dir(spark, "mix-cuts"))
+    return mixing.choose_copies(sized, cuts).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
 
