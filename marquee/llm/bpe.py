@@ -26,13 +26,12 @@ WORD_END = "</w>"
 _END = "\uffff"
 """One letter in place of the word end, which no text can spell out of other letters."""
 
-CACHED_ENTRIES = 150_000
+CACHED_ENTRIES = 100_000
 """Words, and token pairs, that a task remembers; beyond this it starts anew."""
 
 # White space as the vocabulary's word pattern understands it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to the pattern
 
 
 def _byte_letters() -> list[str]:
@@ -81,7 +80,6 @@ class WordBpe:
         self._edges = _Edges(self)
         self._compatible = _Compatible(self)
         self._words = _Words(self)
-        self._runs = _Runs(self)
 
     def merged(self, text: str) -> list[str]:
         """The tokens of a short text by applying the merges one by one."""
@@ -143,8 +141,7 @@ class WordBpe:
         return taken[1:]
 
     def _pieces(self, text: str) -> list[tuple[str, int, str]]:
-        """``ids as text, number of ids, decoded text`` of each run without white space,
-        and of each special token."""
+        """``ids as text, number of ids, decoded text`` of each word and special token."""
         found = []
         for k, part in enumerate(self._split.split(text) if self._split else [text]):
             if k % 2:
@@ -154,10 +151,7 @@ class WordBpe:
                 # Lower case letter by letter: the last sigma of a word is no exception.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
-            if _SEPARATORS.search(part):
-                found += map(self._words.__getitem__, _WORDS.findall(part))
-            else:
-                found += map(self._runs.__getitem__, part.split())
+            found += map(self._words.__getitem__, _WORDS.findall(part))
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -228,17 +222,6 @@ class _Words(_Remembered):
         return " ".join(map(str, ids)), len(ids), self._codec.decode(ids)
 
 
-class _Runs(_Remembered):
-    """The same for a run without white space, which may hold several words."""
-
-    def find(self, run: str) -> tuple[str, int, str]:
-        words = _WORDS.findall(run)
-        if len(words) == 1:
-            return self._codec._words[words[0]]
-        ids, counts, decoded = zip(*map(self._codec._words.__getitem__, words)) if words else ((), (), ())
-        return " ".join(ids), sum(counts), " ".join(decoded)
-
-
 def encode_documents(documents: DataFrame, definition: str, id_column: str = "doc_id") -> DataFrame:
     """``id, token_ids`` of every whole text; a null text has no tokens.
 
