@@ -1,7 +1,8 @@
 """I-Match fingerprints with randomised lexicon subsets.
 
-Only terms whose inverse document frequency lies in a band say what a document is about:
-the lexicon. A document's distinct lexicon terms, in sorted order, are hashed once for
+Terms whose inverse document frequency lies in a band say best what a document is about:
+the lexicon. A document with few of them is known by others as well, so that no single
+word decides which terms count. A document's chosen terms, in sorted order, are hashed once for
 each of several random subsets of the lexicon (Kolcz et al., "Improved robustness of
 signature-based near-replica detection via lexicon randomization", 2004). Documents with
 equal terms agree in all hashes, similar ones in some.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,17 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.near_dedup import likely_among
 from marquee.llm.words import mix, text_slices, word_hashes
 from marquee.plans.workspace import materialize
 
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
-"""The band: shares of all documents that hold a term, for an inverse document frequency
-from 2.3 to 6.9. At most 1000 times the mean number of terms of a document fit in it, so
-the lexicon stays small however many documents there are."""
+"""The band: shares of all distinct texts that hold a term, for an inverse document frequency
+from 2.3 to 6.9. At most 1000 times the mean number of terms of a text reach its lower
+end, so the lexicon stays small however many documents there are."""
+LEAST_TERMS = 8
+"""Terms that a fingerprint holds at least, or three quarters of the document's if that is
+more: a text that is half replaced by terms of the band still keeps some of its own."""
 SUBSETS = 32
 """Lexicon subsets per level."""
 
@@ -43,10 +49,21 @@ def term_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(words[start:end])
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    terms: np.ndarray  # sorted hashes of the terms in the band and of more common ones
+    texts: np.ndarray  # how many distinct texts hold each
+    most: float  # upper end of the band
+
+
 def fit_lexicon(
     documents: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE
-) -> np.ndarray:
-    """Sorted hashes of the terms in the band, counted over all of ``documents``."""
+) -> Lexicon:
+    """Terms of all distinct texts of ``documents``, without those rarer than the band.
+
+    Terms are counted over all rows, and what further copies of a text added is taken off
+    again, so that only texts with copies are shuffled.
+    """
 
     def run(batches):
         held, size = [], 0
@@ -54,7 +71,7 @@ def fit_lexicon(
         def counted():
             terms, counts = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "documents"]
+                [pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "texts"]
             )
 
         for batch in batches:
@@ -67,30 +84,60 @@ def fit_lexicon(
         if held:
             yield counted()
 
-    total = documents.count()
+    def take_off(batches):
+        for batch in batches:
+            for terms, further in zip(term_sets(batch.column(0)), batch.column(1).to_pylist()):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms.view(np.int64)), pa.array(np.full(len(terms), -further))], ["term", "texts"]
+                )
+
+    texts = documents.where(F.col("text").isNotNull()).select("text")
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    keys = keyed.groupBy("text_key").agg(F.count("*").alias("rows"))
+    total = keys.count()
+    copied = likely_among(keyed, "text_key", keys.where(F.col("rows") > 1), "text_key")
+    copied = copied.groupBy("text").agg((F.count("*") - 1).alias("further")).where(F.col("further") > 0)
     found = (
-        documents.select("text")
-        .mapInArrow(run, "term long, documents long")
+        texts.mapInArrow(run, "term long, texts long")
+        .unionByName(copied.mapInArrow(take_off, "term long, texts long"))
         .groupBy("term")
-        .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents").between(least_share * total, most_share * total))
-        .select("term")
+        .agg(F.sum("texts").alias("texts"))
+        .where(F.col("texts") >= least_share * total)
         .toArrow()
     )
-    return np.sort(found["term"].to_numpy().view(np.uint64))
+    terms = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return Lexicon(terms[order], found["texts"].to_numpy()[order], most_share * total)
+
 
+def chosen_terms(terms: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """The terms that lie in the band, filled up to three quarters of all ``terms``.
 
-def fingerprint(terms: np.ndarray, lexicon: np.ndarray, text: str = "") -> str:
+    More common terms, the rarest first, and terms too rare for the lexicon fill up in
+    turn. Both have the same order in all documents, so similar ones choose similar terms.
+    """
+    texts = np.zeros(len(terms), np.int64)
+    if len(lexicon.terms):
+        at = np.minimum(np.searchsorted(lexicon.terms, terms), len(lexicon.terms) - 1)
+        texts = np.where(lexicon.terms[at] == terms, lexicon.texts[at], 0)
+    chosen = (texts > 0) & (texts <= lexicon.most)
+    missing = max(LEAST_TERMS, (3 * len(terms) + 3) // 4) - np.count_nonzero(chosen)
+    if missing > 0:
+        common, rare = np.flatnonzero(texts > lexicon.most), np.flatnonzero(texts == 0)
+        common = common[np.argsort(texts[common], kind="stable")]
+        turn = np.concatenate([np.arange(len(common)), np.arange(len(rare)) + 0.5])
+        chosen[np.concatenate([common, rare])[np.argsort(turn)[:missing]]] = True
+    return terms[chosen]
+
+
+def fingerprint(terms: np.ndarray, lexicon: Lexicon, text: str = "") -> str:
     """``level:hashes`` for two neighbouring levels, 4 hex digits per subset; a subset without
     any of the document's terms has ``----``.
 
-    A document without lexicon terms is known by all its terms, and one without terms by
-    its exact text, so that fingerprints of different texts never agree for lack of terms.
+    A document without terms is known by its exact text, so that fingerprints of different
+    texts never agree for lack of terms.
     """
-    if len(lexicon):
-        at = np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)
-        known = terms[lexicon[at] == terms]
-        terms = known if len(known) else terms
+    terms = chosen_terms(terms, lexicon)
     if not len(terms):
         digest = hashlib.sha256(text.encode("utf-8")).digest()
         terms = np.frombuffer(digest[:8], np.uint64)
@@ -122,7 +169,7 @@ def likeness(one: str, other: str) -> float:
     return same / used if used else 0.0
 
 
-def fingerprint_documents(documents: DataFrame, lexicon: np.ndarray) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id, fingerprint`` of every whole text; a null text counts as empty."""
 
     def run(batches):
@@ -146,11 +193,11 @@ EDITED = (
 )
 
 
-def _print_of(text: str, lexicon: np.ndarray) -> str:
+def _print_of(text: str, lexicon: Lexicon) -> str:
     return fingerprint(next(term_sets(pa.array([text]))), lexicon, text)
 
 
-def _edited_row(doc_id, text: str, own: str, following: str, next_print: str, lexicon: np.ndarray) -> tuple:
+def _edited_row(doc_id, text: str, own: str, following: str, next_print: str, lexicon: Lexicon) -> tuple:
     half = len(text) // 2
     edited = text[: len(text) - half] + following[:half]
     edited_print = _print_of(edited, lexicon)
@@ -158,7 +205,7 @@ def _edited_row(doc_id, text: str, own: str, following: str, next_print: str, le
     return (doc_id, len(text), digest, own, edited_print, likeness(own, edited_print), likeness(own, next_print))
 
 
-def fingerprint_edits(documents: DataFrame, lexicon: np.ndarray, work_dir: str) -> DataFrame:
+def fingerprint_edits(documents: DataFrame, lexicon: Lexicon, work_dir: str) -> DataFrame:
     """EDITED: how far fingerprints survive an edit that replaces the last half of each text
     by the beginning of the next document's, in ascending order of ``doc_id``.
 
