@@ -7,12 +7,15 @@ passes joins them. Within the groups found in this way all links are then counte
 blocks of bounded size and without listing a pair.
 
 A pair at the least cosine of 0.93 differs in a projection's sign with a probability of
-0.12, and nearer pairs less. What one pass misses, or cuts at the end of a partition,
-another finds.
+0.12, and nearer pairs less. The more vectors a label has, the longer the prefix that a
+pair must share to meet in a window, so the number of passes follows from the size of the
+largest label: all passes together miss the same small share of pairs at every size.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +25,10 @@ from marquee.llm.blocks import Parts, groups_of, in_blocks, link_rows
 from marquee.llm.components import connected_components
 from marquee.plans.workspace import materialize, new_work_dir
 
-PASSES = 16
+RECALL = 0.999
+"""Expected share of isolated pairs at the least cosine that meet in some pass."""
+LEAST_PASSES = 16
+"""Enough to make up for windows that end with a partition."""
 BITS = 62
 WINDOW = 64
 SEED = 5
@@ -49,6 +55,21 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
+def passes_for(vectors: int, least_cosine: float, window: int = WINDOW, recall: float = RECALL) -> int:
+    """Passes that find a pair at ``least_cosine`` among so many ``vectors`` of one label with
+    a probability of ``recall``, if projections split the vectors evenly."""
+    equal = 1 - math.acos(least_cosine) / math.pi
+    met = equal**BITS
+    for shared in range(BITS):
+        # The two lie on either side of a boundary, each at an even chance among this many.
+        reach = window * 2 ** (shared + 1) / max(vectors, 1)
+        within = reach**2 / 2 if reach < 1 else 1 - max(2 - reach, 0) ** 2 / 2
+        met += equal**shared * (1 - equal) * within
+    if met >= recall:
+        return LEAST_PASSES
+    return max(LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - met)))
+
+
 def projection_keys(classes: DataFrame, passes: int, seed: int) -> DataFrame:
     """``pass, label, length, key, class_id, embedding``, one row per vector and pass."""
 
@@ -128,7 +149,7 @@ def count_links(members: DataFrame, least_cosine: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, least_cosine: float = 0.93, passes: int = PASSES, window: int = WINDOW
+    vectors: DataFrame, least_cosine: float = 0.93, passes: int | None = None, window: int = WINDOW
 ) -> DataFrame:
     """``vec_id, n_links, component_id`` of every row of ``vectors`` (``vec_id, embedding,
     label``).
@@ -137,7 +158,8 @@ def near_duplicate_vectors(
     is at least ``least_cosine``. A vector that is null, empty, zero or not finite, or has
     no label, links with nothing. Rows alike in label and embedding are one class and are
     compared once. Vectors of different lengths are never linked. A row without an id has
-    no links and no component.
+    no links and no component. Without ``passes``, their number follows from the largest
+    label.
     """
     work = new_work_dir(vectors.sparkSession, "near-vectors")
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
@@ -151,6 +173,9 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
         f"{work}/classes",
     )
+    if passes is None:
+        largest = classes.groupBy("label", "length").count().agg(F.max("count")).first()[0]
+        passes = passes_for(largest or 0, least_cosine, window)
     links = window_links(projection_keys(classes, passes, SEED), least_cosine, window)
     components = connected_components(links, f"{work}/links").withColumnRenamed("node", "class_id")
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))

@@ -7,6 +7,7 @@ import io
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marquee.llm import archives, vector_dedup
@@ -32,6 +33,18 @@ def test_links_and_components_match_all_pairs(spark):
     assert [found[i] for i in range(len(rows))] == list(zip((linked.sum(axis=1) - 1).tolist(), component.tolist()))
 
 
+def test_pairs_are_found_in_labels_much_larger_than_the_window(spark):
+    random = np.random.default_rng(2)
+    rows = random.standard_normal((20_000, 24))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rows[1000:2000] - (rows[1000:2000] * rows[:1000]).sum(axis=1, keepdims=True) * rows[:1000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows[1000:2000] = 0.931 * rows[:1000] + (1 - 0.931**2) ** 0.5 * aside
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows), "label": np.zeros(len(rows), np.int32)})
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(table), window=1)
+    assert found.where("vec_id between 1000 and 1999 and component_id = vec_id - 1000").count() >= 993
+
+
 def test_empty_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_dedup.near_duplicate_vectors(empty).count() == 0
