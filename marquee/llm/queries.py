@@ -68,13 +68,22 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's shard and place in it, with shards of near equal bytes."""
+    """Every document's shard and place in it, with shards of near equal bytes.
+
+    The map of slots is also written as it is after one more shard has joined;
+    ``rebalanced_shard`` is the document's shard by then.
+    """
     work = new_work_dir(spark, "shards")
     records = materialize(sharding.measured(read_table(spark, tables_dir, "documents")), f"{work}/records")
     records = materialize(sharding.assign_slots(records), f"{work}/slots")
     loads = materialize(sharding.slot_loads(records), f"{work}/loads")
     slot_map = materialize(sharding.new_slot_map(loads, SHARDS), f"{work}/map/version=1")
-    return sharding.place_records(records, slot_map.withColumn("version", F.lit(1)), loads).select(
+    slot_map = slot_map.withColumn("version", F.lit(1))
+    rebalanced = materialize(
+        sharding.rebalanced_slot_map(slot_map, loads, SHARDS + 1), f"{work}/map/version=2"
+    ).select("virtual_slot", F.col("shard").alias("rebalanced_shard"))
+    placed = sharding.place_records(records, slot_map, loads)
+    return placed.join(F.broadcast(rebalanced), "virtual_slot").select(
         "doc_id",
         "size",
         "text_crc32",
@@ -83,6 +92,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "rebalanced_shard",
     )
 
 
