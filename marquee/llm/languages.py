@@ -21,7 +21,7 @@ from marquee.llm.words import mix, text_slices
 BUCKETS = 4096
 CENTROIDS = 4
 SAMPLE = 500
-"""Documents per language, as an expected number, from which its centroids are clustered.
+"""Distinct texts per language, as an expected number, from which its centroids are clustered.
 Document frequencies count all training documents."""
 LEAST_COSINE = 0.06
 """Texts in the learned languages lie above this, other languages and codes below."""
@@ -108,17 +108,19 @@ def cluster(rows: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
 def fit_languages(training: DataFrame, order: Column, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``training``; rows without either are left out.
 
-    ``order`` is a hash of the row; it picks about ``sample`` documents of each language.
-    Each language is clustered in a task of its own.
+    ``order`` is a hash of the text; it picks about ``sample`` distinct texts of each
+    language, or all if there are no more. Each language is clustered in a task of its own.
     """
     training = training.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rows, frequency = _document_frequencies(training)
     idf = np.log((1 + rows) / (1 + frequency)).astype(np.float32) + np.float32(0.05)
     # One row per language, as many as the model itself has.
-    sizes = training.groupBy("lang").agg(F.count("*").alias("rows"))
-    drawn = training.select("text", "lang", order.alias("place")).join(F.broadcast(sizes), "lang").where(
-        F.pmod("place", F.lit(1_000_000)) < F.lit(sample * 1_000_000.0) / F.col("rows")
+    placed = training.select("text", "lang", order.alias("place"))
+    sizes = placed.select("lang", "place").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    drawn = placed.join(F.broadcast(sizes), "lang").where(
+        F.pmod("place", F.lit(1_000_000)) < F.lit(sample * 1_000_000.0) / F.col("texts")
     )
+    drawn = drawn.select("lang", "place", "text").distinct()
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         texts = pa.array(group.sort_values(["place", "text"])["text"])
