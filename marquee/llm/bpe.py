@@ -34,7 +34,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable, else from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     letters = {b: chr(b) for b in printable}
@@ -72,7 +72,7 @@ class WordBpe:
         self._offsets = [0]
         for text in texts:
             self._offsets.append(self._offsets[-1] + len(text))
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._matches = ahocorasick.Automaton()
         for token in self._ids:
             self._matches.add_word(token, token)

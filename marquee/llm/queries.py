@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
     archives,
     bpe,
+    centroids,
     fingerprints,
     languages,
     mixing,
     near_dedup,
     quality,
+    secrets,
     sharding,
+    token_alignment,
     token_counts,
     vector_dedup,
 )
@@ -29,6 +32,7 @@ from marquee.sources.tables import read_table
 SHARDS = 24
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -146,3 +150,40 @@ def fingerprint_edited_documents(spark: SparkSession, tables_dir: str) -> DataFr
     documents = read_table(spark, tables_dir, "documents")
     lexicon = fingerprints.fit_lexicon(documents)
     return fingerprints.fingerprint_edits(documents, lexicon, new_work_dir(spark, "fingerprints"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in every document."""
+    return token_alignment.score_links(
+        read_table(spark, tables_dir, "documents"),
+        tokenizer_file(BYTE_VOCABULARY).decode("utf-8"),
+        tokenizer_file(PIECE_VOCABULARY),
+        new_work_dir(spark, "token-alignment"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight, after ten rounds of exact k-means."""
+    return centroids.cluster_vectors(
+        read_table(spark, tables_dir, "embeddings"), new_work_dir(spark, "centroids")
+    )
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and places of the secrets in every document; ``base_sha256`` covers those
+    that the plain patterns find."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"] != "literal")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(number, ("assign", "access", "hex")),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
