@@ -14,20 +14,23 @@ import json
 import math
 import re
 import unicodedata
-import weakref
-from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import normalizers
+
+from marquee.llm.tasks import Remembered, small_batches
 
 WORD_END = "</w>"
+_COMPOSED = normalizers.NFC()
 _END = "\uffff"
 """One letter in place of the word end, which no text can spell out of other letters."""
 
-CACHED_ENTRIES = 100_000
-"""Words, and token pairs, that a task remembers; beyond this it starts anew."""
+REMEMBERED = 200_000
+"""Words, and token pairs, that a task remembers from those it met lately."""
 
 # White space as the vocabulary's word pattern understands it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -77,9 +80,10 @@ class WordBpe:
         for token in self._ids:
             self._matches.add_word(token, token)
         self._matches.make_automaton()
-        self._edges = _Edges(self)
-        self._compatible = _Compatible(self)
-        self._words = _Words(self)
+        self._edges = Remembered(self, "edge", REMEMBERED)
+        self._shorter = Remembered(self, "shorter", REMEMBERED)
+        self._compatible = Remembered(self, "compatible", REMEMBERED)
+        self._words = Remembered(self, "word_ids", REMEMBERED)
 
     def merged(self, text: str) -> list[str]:
         """The tokens of a short text by applying the merges one by one."""
@@ -94,10 +98,11 @@ class WordBpe:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def edge(self, token: str, side: int) -> list[tuple[str, float]]:
+    def edge(self, key: tuple[str, int]) -> list[tuple[str, float]]:
         """The parts that lie at one end of a token while it is merged, largest first, each
-        with the rank of the merge that uses it up. ``side`` is 0 for the front, 1 for the back."""
-        parts, used_up = [], math.inf
+        with the rank of the merge that uses it up. The key is the token and its end: 0 for
+        the front, 1 for the back."""
+        (token, side), parts, used_up = key, [], math.inf
         while True:
             parts.append((token, used_up))
             if token not in self._halves:
@@ -105,6 +110,27 @@ class WordBpe:
             used_up = self._ranks[self._halves[token]]
             token = self._halves[token][side]
 
+    def shorter(self, token: str) -> str:
+        """The longest other token that ``token`` begins with; empty if there is none."""
+        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self._ids), "")
+
+    def compatible(self, pair: tuple[str, str]) -> bool:
+        """Whether the merges leave a token as it is right after another ("": at the start).
+
+        They don't if two parts that meet at the border are merged before either is used
+        up; of equal merges the leftmost comes first.
+        """
+        before, token = pair
+        if not before:
+            return self.merged(token) == [token]
+        fronts = self._edges[token, 0]
+        for back, back_used in self._edges[before, 1]:
+            for front, front_used in fronts:
+                merge = self._ranks.get((back, front))
+                if merge is not None and merge < back_used and merge <= front_used:
+                    return False
+        return self._compatible["", token]
+
     def encode_word(self, word: str) -> list[str]:
         """Tokens of one word of the split text, the last one marked with its end."""
         if word.isascii() and word.isprintable():
@@ -112,50 +138,55 @@ class WordBpe:
         else:
             letters = "".join([self._letters[b] for b in word.encode("utf-8")]) + _END
         # Mostly the longest match at every step is compatible throughout.
-        taken = [token for _, token in self._matches.iter_long(letters)]
-        if len("".join(taken)) == len(letters) and all(
-            map(self._compatible.__getitem__, zip(["", *taken], taken))
-        ):
-            return taken
-        return self._backtrack(letters)
-
-    def _backtrack(self, letters: str) -> list[str]:
-        starting: list[list[str]] = [[] for _ in letters]
-        for end, token in self._matches.iter(letters):
-            starting[end - len(token) + 1].append(token)  # by growing length
-        taken = [""]
-        at, end = 0, len(letters)
-        while at < end:
-            options = starting[at]
-            while options:
-                token = options.pop()
-                reach = at + len(token)
-                if (reach == end or starting[reach]) and self._compatible[taken[-1], token]:
+        taken, before, at = [], "", 0
+        for end, token in self._matches.iter_long(letters):
+            if end - at + 1 != len(token) or not self._compatible[before, token]:
+                return self._backtrack(letters, taken, at)
+            taken.append(token)
+            before, at = token, end + 1
+        return taken if at == len(letters) else self._backtrack(letters, taken, at)
+
+    def _backtrack(self, letters: str, taken: list[str], at: int) -> list[str]:
+        """Complete ``taken``, which spells the letters before ``at``."""
+        impossible = set()
+        while at < len(letters):
+            # The longest token here, if there is one, is the first match from here on.
+            end, token = next(self._matches.iter_long(letters, at), (at, ""))
+            token = token if end - at + 1 == len(token) else ""
+            before = taken[-1] if taken else ""
+            while True:
+                if token and at + len(token) not in impossible and self._compatible[before, token]:
                     taken.append(token)
-                    at = reach
+                    at += len(token)
                     break
-            else:
-                if len(taken) == 1:
+                if token:
+                    token = self._shorter[token]
+                    continue
+                if not taken:
                     raise ValueError(f"the vocabulary cannot spell {letters!r}")
-                at -= len(taken.pop())
-        return taken[1:]
+                impossible.add(at)
+                token = taken.pop()
+                at -= len(token)
+                before = taken[-1] if taken else ""
+                token = self._shorter[token]
+        return taken
+
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        return tuple([self._ids[token] for token in self.encode_word(word)])
 
-    def _pieces(self, text: str) -> list[tuple[str, int, str]]:
-        """``ids as text, number of ids, decoded text`` of each word and special token."""
-        found = []
+    def encode(self, text: str) -> list[int]:
+        ids: list[int] = []
         for k, part in enumerate(self._split.split(text) if self._split else [text]):
             if k % 2:
-                found.append((str(self._special[part]), 1, part))
+                ids.append(self._special[part])
                 continue
             if not part.isascii():
+                if not unicodedata.is_normalized("NFC", part):
+                    part = _COMPOSED.normalize_str(part)
                 # Lower case letter by letter: the last sigma of a word is no exception.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            part = part.lower()
-            found += map(self._words.__getitem__, _WORDS.findall(part))
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        return [int(i) for ids, _, _ in self._pieces(text) for i in ids.split()]
+                part = part.replace("Σ", "σ")
+            ids += chain.from_iterable(map(self._words.__getitem__, _WORDS.findall(part.lower())))
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """Token texts by their offsets, joined by spaces."""
@@ -164,62 +195,9 @@ class WordBpe:
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, and SHA-256 of the ids and of the decoded text."""
-        pieces = self._pieces(text)
-        ids, counts, decoded = zip(*pieces) if pieces else ((), (), ())
-        sha = lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
-        return sum(counts), sha(" ".join(ids)), sha(" ".join(decoded))
-
-
-class _Remembered(dict):
-    """What was computed for the keys seen so far; starts anew at CACHED_ENTRIES.
-
-    It refers to its encoder weakly, so that both are freed as soon as a task ends.
-    """
-
-    def __init__(self, codec: WordBpe):
-        self._codec = weakref.proxy(codec)
-
-    def __missing__(self, key):
-        value = self.find(key)
-        if len(self) >= CACHED_ENTRIES:
-            self.clear()
-        if len(key) < 100:
-            self[key] = value
-        return value
-
-
-class _Edges(_Remembered):
-    def find(self, key: tuple[str, int]) -> list[tuple[str, float]]:
-        return self._codec.edge(*key)
-
-
-class _Compatible(_Remembered):
-    """Whether the merges leave a token as it is right after another ("": at the start).
-
-    They don't if two parts that meet at the border are merged before either is used
-    up; of equal merges the leftmost comes first.
-    """
-
-    def find(self, pair: tuple[str, str]) -> bool:
-        before, token = pair
-        if not before:
-            return self._codec.merged(token) == [token]
-        rank = self._codec._ranks.get
-        fronts = self._codec._edges[token, 0]
-        for back, back_used in self._codec._edges[before, 1]:
-            for front, front_used in fronts:
-                merge = rank((back, front))
-                if merge is not None and merge < back_used and merge <= front_used:
-                    return False
-        return self["", token]
-
-
-class _Words(_Remembered):
-    """Tokens of a word as ``ids as text, number of ids, decoded text``."""
-
-    def find(self, word: str) -> tuple[str, int, str]:
-        ids = [self._codec._ids[token] for token in self._codec.encode_word(word)]
-        return " ".join(map(str, ids)), len(ids), self._codec.decode(ids)
+        ids = self.encode(text)
+        listed, decoded = " ".join(map(str, ids)), self.decode(ids)
+        return len(ids), *(hashlib.sha256(s.encode("utf-8")).hexdigest() for s in (listed, decoded))
 
 
 def encode_documents(documents: DataFrame, definition: str, id_column: str = "doc_id") -> DataFrame:
@@ -233,7 +211,7 @@ def encode_documents(documents: DataFrame, definition: str, id_column: str = "do
     def encode(batches):
         codec = WordBpe(definition)
         for batch in batches:
-            for part in _small(batch):
+            for part in small_batches(batch):
                 ids = [codec.encode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.list_(pa.int32()))], [id_column, "token_ids"]
@@ -246,12 +224,15 @@ def encode_documents(documents: DataFrame, definition: str, id_column: str = "do
 
 def token_digests(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of the encoding and
-    of its decoding, to compare tokenizations without storing them."""
+    of its decoding, to compare tokenizations without storing them.
+
+    A null text is encoded as an empty one: no tokens, and the digests of the empty text.
+    """
 
     def digest(batches):
         codec = WordBpe(definition)
         for batch in batches:
-            for part in _small(batch):
+            for part in small_batches(batch):
                 rows = [codec.digest(t or "") for t in part.column(1).to_pylist()]
                 counts, ids, decoded = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -263,9 +244,3 @@ def token_digests(documents: DataFrame, definition: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(
         digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
-
-
-def _small(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """A batch in parts, so that few texts are Python strings at a time."""
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
