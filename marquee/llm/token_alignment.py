@@ -7,8 +7,8 @@ token of equal bytes. They follow from an array, made once, that maps each A id
 B id with its bytes, so they are counted in vectors as long as the vocabulary. Only the
 links of other groups are counted as pairs in a shuffle.
 
-Both tokenizers begin a new token at a space between two letters. Each stretch of text
-from one such space to the next is therefore aligned by itself, and remembered.
+Both tokenizers begin a new token at a space between two letters, so very long texts are
+encoded in parts that are cut there.
 """
 
 from __future__ import annotations
@@ -17,47 +17,63 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from marquee.llm.bpe import byte_letters
-from marquee.llm.tasks import Remembered, small_batches
+from marquee.llm.tasks import small_batches
 from marquee.plans.workspace import materialize
 
 BLOCK_LETTERS = 4_000_000
 """Letters of text whose pairs are numbered together; a longer document is a block of its own."""
-REMEMBERED_STRETCHES = 100_000
+PART_LETTERS = 100_000
+"""Letters that are encoded at once; a longer text is cut at the next space between letters."""
 
-_STRETCHES = re.compile(r" (?=\S)(?<=\S )")
+_CUT = re.compile(r" (?=\S)(?<=\S )")
+_LONG_SPACE = re.compile(r"\s{5000}")
 _B_BITS = 32
 
-Stretch = tuple[int, int, str, tuple[int, ...], tuple[int, ...]]
+# How a byte-level vocabulary splits a text before it merges bytes.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class Alignment(NamedTuple):
+    """A text's numbers of tokens, its groups as text, the A ids of its one-to-one groups of
+    equal bytes, and the links of its other groups (A id and B id in one number)."""
+
+    n_a: int
+    n_b: int
+    groups: bytes
+    equal: np.ndarray
+    links: np.ndarray
 
 
 class Aligner:
-    """Aligns texts under a byte-level vocabulary file and a sentence-piece model."""
+    """Aligns texts under a byte-level vocabulary file (A) and a sentence-piece model (B)."""
 
     def __init__(self, byte_level: str, piece_model: bytes):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_str(byte_level)
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._a.encode_special_tokens = True
+        self._definition, self._patient = byte_level, None
+        a_bytes, special = _byte_level_tokens(byte_level)
+        ranks = {token: i for i, token in enumerate(a_bytes) if i not in special}
+        self._a = tiktoken.Encoding("A", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_proto=piece_model)
-        self._a_bytes = _byte_level_tokens(byte_level)
-        self._b_bytes = [
+        b_bytes = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode("utf-8")
             for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))
         ]
+        self._a_bytes, self._b_bytes = np.array(a_bytes, object), np.array(b_bytes, object)
+        self._a_lengths, self._b_lengths = (np.array(list(map(len, tokens))) for tokens in (a_bytes, b_bytes))
+        self._a_texts, self._b_texts = _texts(len(a_bytes), "|"), _texts(len(b_bytes), ";")
+        self.pieces = len(b_bytes)
         self.same_bytes = self._identity_map()
-        self._stretches = Remembered(self, "align_stretch", REMEMBERED_STRETCHES)
 
     def _identity_map(self) -> np.ndarray:
         """For each A id the B id with the same bytes, or -1. A letter that is a piece of its
@@ -68,44 +84,64 @@ class Aligner:
                 by_bytes.setdefault(self._b_bytes[i], i)
         return np.array([by_bytes.get(token, -1) for token in self._a_bytes], np.int64)
 
-    def align_stretch(self, text: str) -> Stretch | None:
-        """``(A tokens, B tokens, groups as text, one-to-one A ids, pairs of other groups)`` of
-        a space and ``text``; None if a tokenizer changes their bytes."""
-        a = self._a.encode(" " + text, add_special_tokens=False).ids
-        b = self._b.encode(text)
-        own = b" " + text.encode("utf-8")
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(a_bytes) != own or b"".join(b_bytes) != own:
-            return None
-        b_ends = {end: k for k, end in enumerate(accumulate(map(len, b_bytes)), 1)}
-        groups, equal, pairs = [], [], []
-        a_from = b_from = 0
-        for a_to, end in enumerate(accumulate(map(len, a_bytes)), 1):
-            b_to = b_ends.get(end)
-            if b_to is None:
-                continue
-            last_a, last_b = a[a_to - 1], b[b_to - 1]
-            if a_to - a_from == 1 == b_to - b_from and self.same_bytes[last_a] == last_b:
-                equal.append(last_a)
-                groups.append(f"{last_a}|{last_b}")
-            else:
-                pairs.append(last_a << _B_BITS | last_b)
-                groups.append(",".join(map(str, a[a_from:a_to])) + "|" + ",".join(map(str, b[b_from:b_to])))
-            a_from, b_from = a_to, b_to
-        return len(a), len(b), ";".join(groups), tuple(equal), tuple(pairs)
-
-    def align(self, text: str | None) -> Stretch:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of a space and ``text`` under A, and of ``text`` under B, which adds the space."""
+        a, b, at = [], [], 0
+        while at < len(text):
+            cut = _CUT.search(text, at + PART_LETTERS)
+            part = text[at : cut.start()] if cut else text[at:]
+            a += self._encode_a(" " + part)
+            b += self._b.encode(part)
+            at = cut.end() if cut else len(text)
+        return np.array(a, np.int64), np.array(b, np.int64)
+
+    def _encode_a(self, text: str) -> list[int]:
+        """The faster encoder runs out of stack on very long white space."""
+        if not _LONG_SPACE.search(text):
+            return self._a.encode_ordinary(text)
+        if self._patient is None:
+            self._patient = Tokenizer.from_str(self._definition)
+            self._patient.encode_special_tokens = True
+        return self._patient.encode(text, add_special_tokens=False).ids
+
+    def align(self, text: str | None) -> Alignment:
         """The alignment of a whole text. A text that is null, empty or changed by a tokenizer
         has no tokens."""
-        found = [self._stretches[part] for part in _STRETCHES.split(text)] if text else [None]
-        if None in found:
-            return 0, 0, "", (), ()
-        a, b, groups, equal, pairs = zip(*found)
-        return sum(a), sum(b), ";".join(groups), tuple(chain.from_iterable(equal)), tuple(chain.from_iterable(pairs))
+        a, b = self.encode(text or "")
+        own = b" " + text.encode("utf-8") if text else b""
+        if b"".join(self._a_bytes[a]) != own or b"".join(self._b_bytes[b]) != own:
+            a = b = np.zeros(0, np.int64)
+        a_ends, b_ends = np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b])
+        nearest = np.searchsorted(a_ends, b_ends)
+        b_last = np.flatnonzero(a_ends[nearest] == b_ends)
+        a_last = nearest[b_last]
+        a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        single = (a_sizes == 1) & (b_sizes == 1)
+        last_a, last_b = a[a_last], b[b_last]
+        equal = single & (self.same_bytes[last_a] == last_b)
+        return Alignment(
+            len(a), len(b), self._listed(a, b, a_sizes, b_sizes), last_a[equal], (last_a << _B_BITS | last_b)[~equal]
+        )
+
+    def _listed(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+        """Groups as ``a1,a2|b1;a3|b2,b3``, from their numbers of tokens."""
+        listed = np.empty(len(a) + len(b), object)
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        listed[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = self._a_texts[0][a]
+        listed[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = self._b_texts[0][b]
+        listed[a_ends + b_ends - b_sizes - 1] = self._a_texts[1][a[a_ends - 1]]
+        listed[a_ends + b_ends - 1] = self._b_texts[1][b[b_ends - 1]]
+        return b"".join(listed.tolist()).removesuffix(b";")
+
+
+def _texts(ids: int, last: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each id in decimal, followed by a comma, and followed by ``last``."""
+    return tuple(np.array([f"{i}{sign}".encode() for i in range(ids)], object) for sign in (",", last))
 
 
-def _byte_level_tokens(byte_level: str) -> list[bytes]:
-    """The bytes of each A id, from the letters that the vocabulary file spells them with."""
+def _byte_level_tokens(byte_level: str) -> tuple[list[bytes], set[int]]:
+    """The bytes of each A id, from the letters that the vocabulary file spells them with, and
+    the ids of special tokens, which no text has."""
     file = json.loads(byte_level)
     byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
     special = {token["content"]: token["id"] for token in file["added_tokens"]}
@@ -113,7 +149,7 @@ def _byte_level_tokens(byte_level: str) -> list[bytes]:
     tokens = [b""] * (max(ids.values(), default=-1) + 1)
     for token, i in ids.items():
         tokens[i] = token.encode("utf-8") if token in special else bytes(map(byte_of.__getitem__, token))
-    return tokens
+    return tokens, set(special.values())
 
 
 def align_documents(documents: DataFrame, byte_level: str, piece_model: bytes, id_column: str = "doc_id") -> DataFrame:
@@ -175,14 +211,14 @@ class _Block:
         self._equal: list[np.ndarray] = []
         self._pairs: list[np.ndarray] = []
 
-    def add(self, key, aligned: Stretch) -> None:
-        a, b, groups, equal, pairs = aligned
-        digest = hashlib.sha256(groups.encode("ascii")).hexdigest() if groups else ""
+    def add(self, key, aligned: Alignment) -> None:
+        a, b, groups, equal, links = aligned
+        digest = hashlib.sha256(groups).hexdigest() if groups else ""
         self.rows.append(
-            {"id": key, "n_a": a, "n_b": b, "n_equal": len(equal), "n_other": len(pairs), "groups_sha256": digest}
+            {"id": key, "n_a": a, "n_b": b, "n_equal": len(equal), "n_other": len(links), "groups_sha256": digest}
         )
-        self._equal.append(np.array(equal, np.int32))
-        self._pairs.append(np.array(pairs, np.int64))
+        self._equal.append(equal.astype(np.int32))
+        self._pairs.append(links)
 
     def take(self, schema: pa.Schema) -> pa.RecordBatch:
         pairs, links, times = np.unique(np.concatenate(self._pairs), return_inverse=True, return_counts=True)
@@ -221,7 +257,7 @@ def score_links(documents: DataFrame, byte_level: str, piece_model: bytes, work_
     zeros and an empty ``groups_sha256``.
     """
     aligner = Aligner(byte_level, piece_model)
-    same_bytes, pieces = aligner.same_bytes, len(aligner._b_bytes)
+    same_bytes, pieces = aligner.same_bytes, aligner.pieces
     blocks = materialize(align_documents(documents, byte_level, piece_model, id_column), f"{work_dir}/blocks")
     equal = count_equal(blocks, len(same_bytes))
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "link")).select(

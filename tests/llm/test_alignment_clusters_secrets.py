@@ -35,6 +35,7 @@ TEXTS = [
     "\x00\x1c \x85x  y  z",
     "long" * 5000,
     "word " * 3000,
+    " " * 300_000 + "end" + "\n" * 300_000,
 ]
 
 
@@ -67,6 +68,7 @@ def whole_text_alignment(text, a_file, b_file):
 
 def test_alignment_equals_that_of_whole_texts(spark, scratch, vocabularies, monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK_LETTERS", 100)
+    monkeypatch.setattr(token_alignment, "PART_LETTERS", 10)
     table = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(TEXTS)], "doc_id long, text string, links string")
     found = token_alignment.score_links(table.repartition(3), *vocabularies, scratch).collect()
     found = {row.doc_id: tuple(row)[1:] for row in found}
