@@ -141,9 +141,10 @@ def has_letter(text: str | None) -> bool:
 def identify(documents: DataFrame, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected``.
 
-    A null text, or one without a letter, is ``und`` with the score 0 and rejected; so is
+    A null text, or one without a letter (of any script), is ``und`` with the score 0 and rejected; so is
     every text if the model knows no language. Otherwise the nearest language is named
-    even where the text is rejected as too far from it. The three columns replace columns
+    even where the text is rejected as too far from it; of equally near ones, the first by
+    name. The three columns replace columns
     of the same name.
     """
     documents = documents.drop("lang_pred", "score", "rejected")
@@ -162,9 +163,9 @@ def identify(documents: DataFrame, model: LanguageModel, least_cosine: float = L
                 cosines = unit_vectors(counts, model.idf) @ model.centroids.T
                 best = cosines.argmax(axis=1).tolist()
                 for k, (column, cosine) in enumerate(zip(best, cosines.max(axis=1).tolist())):
-                    lettered = cosine > 0 or has_letter(texts[first + k].as_py())
+                    lettered = has_letter(texts[first + k].as_py())
                     languages.append(model.languages[column] if lettered else UNKNOWN)
-                    scores.append(min(max(cosine, 0.0), 1.0))
+                    scores.append(min(max(cosine, 0.0), 1.0) if lettered else 0.0)
             rejected = [name == UNKNOWN or score < least_cosine for name, score in zip(languages, scores)]
             added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names)

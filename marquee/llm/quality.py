@@ -149,7 +149,6 @@ def fit_quality(training: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         training.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("place"), "text", "good", "web")
-        .limit(4 * sample)  # out of reach unless very many rows repeat an id
     )
 
     def run(batches):
@@ -161,8 +160,9 @@ def fit_quality(training: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
                 ["place", "good", "web", "features"],
             )
 
-    found = sampled.mapInArrow(run, "place long, good boolean, web boolean, features array<float>").toArrow()
-    found = found.sort_by("place")
+    features = sampled.mapInArrow(run, "place long, good boolean, web boolean, features array<float>")
+    # The limit is out of reach unless very many rows repeat an id.
+    found = features.limit(4 * sample).toArrow().sort_by("place")
     features = np.array(found["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES)).astype(np.float64)
     return fit_risk(features[np.array(found["good"])], features[np.array(found["web"])], prior)
 

@@ -79,14 +79,14 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "shards")
     records = materialize(sharding.measured(read_table(spark, tables_dir, "documents")), f"{work}/records")
-    records = materialize(sharding.assign_slots(records), f"{work}/slots")
+    records = materialize(sharding.assign_slots(records, SHARDS), f"{work}/slots")
     loads = materialize(sharding.slot_loads(records), f"{work}/loads")
     slot_map = materialize(sharding.new_slot_map(loads, SHARDS), f"{work}/map/version=1")
     slot_map = slot_map.withColumn("version", F.lit(1))
     rebalanced = materialize(
         sharding.rebalanced_slot_map(slot_map, loads, SHARDS + 1), f"{work}/map/version=2"
     ).select("virtual_slot", F.col("shard").alias("rebalanced_shard"))
-    placed = sharding.place_records(records, slot_map, loads)
+    placed = sharding.place_records(records, slot_map)
     return placed.join(F.broadcast(rebalanced), "virtual_slot").select(
         "doc_id",
         "size",
@@ -112,7 +112,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     rows = archives.pages_to_store(pages, F.col("html"))
     packages = materialize(archives.write_packages(rows, f"{work}/packages"), f"{work}/written")
-    positions = archives.record_positions(packages.repartition("package"))
+    # With a number of its own, Spark doesn't merge the short list of packages into one task.
+    readers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    positions = archives.record_positions(packages.repartition(readers, "package"))
     return archives.read_records(positions).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

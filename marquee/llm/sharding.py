@@ -5,8 +5,8 @@ shards so that the shards' bytes come out near equal. The map of slots is a smal
 written table; changing loads or a changed number of shards edit it and move only the
 slots that must move. Everything is DataFrame operations.
 
-Copies of a text share a slot, unless they weigh more than an average slot: those are
-spread by record id, so that no group of copies can outgrow a slot.
+Copies of a text share a slot, and so a shard. Only a group of copies that outweighs an
+equal share of all bytes for one shard is spread over slots by record id.
 """
 
 from __future__ import annotations
@@ -34,22 +34,30 @@ def measured(documents: DataFrame) -> DataFrame:
     )
 
 
-def assign_slots(records: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``records`` (``doc_id, size, text_crc32, text_key``) with their ``virtual_slot``.
+def assign_slots(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+    """``records`` (``doc_id, size, text_crc32, text_key``) with their ``virtual_slot`` and
+    ``cell``.
 
-    Groups of copies heavier than an average slot number fewer than ``slots``, which
-    bounds the table that says so.
+    A cell is a part of a slot that is numbered by itself. It is 0 except for groups of
+    copies heavier than an average slot, whose records are spread over as many cells as the
+    group has such weights. These groups number fewer than ``slots``, which bounds the table
+    that lists them.
     """
     copies = records.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-    average = records.agg((F.sum("size") / slots).alias("average"))
-    heavy = copies.join(F.broadcast(average), F.col("bytes") > F.col("average")).select(
-        "text_key", F.lit(True).alias("heavy")
+    total = records.agg(F.sum("size").alias("total"))
+    heavy = copies.join(F.broadcast(total), F.col("bytes") * slots > F.col("total")).select(
+        "text_key",
+        F.ceil(F.col("bytes") * slots / F.col("total")).alias("cells"),
+        (F.col("bytes") * shards > F.col("total")).alias("spread"),
     )
-    key = F.when(F.col("heavy"), F.xxhash64("text_key", "doc_id")).otherwise(F.col("text_key"))
+    own = F.xxhash64("text_key", "doc_id")
+    key = F.when(F.col("spread"), own).otherwise(F.col("text_key"))
+    cell = F.when(F.col("spread"), 0).otherwise(F.pmod(own, F.col("cells")))
     return (
         records.join(F.broadcast(heavy), "text_key", "left")
         .withColumn("virtual_slot", F.pmod(key, F.lit(slots)).cast("int"))
-        .drop("heavy", "text_key")
+        .withColumn("cell", F.coalesce(cell, F.lit(0)))
+        .drop("cells", "spread", "text_key")
     )
 
 
@@ -117,18 +125,20 @@ def _dealt(slots: DataFrame, start: DataFrame) -> DataFrame:
     )
 
 
-def place_records(records: DataFrame, slot_map: DataFrame, loads: DataFrame) -> DataFrame:
+def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``records`` with their ``shard`` and ``slot``, the row's place in its shard from 0
-    without gaps. A slot's rows are numbered after those of the shard's earlier slots,
-    so that only the rows of one virtual slot are ever sorted together."""
-    earlier = Window.partitionBy("shard").orderBy("virtual_slot")
-    starts = slot_map.join(loads, "virtual_slot").select(
-        "virtual_slot", "shard", (F.sum("records").over(earlier) - F.col("records")).alias("start")
+    without gaps. A cell's rows are numbered after those of the shard's earlier cells,
+    so that only the rows of one cell are ever sorted together."""
+    cells = records.groupBy("virtual_slot", "cell").agg(F.count("*").alias("records"))
+    earlier = Window.partitionBy("shard").orderBy("virtual_slot", "cell")
+    starts = slot_map.join(cells, "virtual_slot").select(
+        "virtual_slot", "cell", "shard", (F.sum("records").over(earlier) - F.col("records")).alias("start")
     )
-    inside = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
+    inside = Window.partitionBy("virtual_slot", "cell").orderBy("doc_id", "text_crc32", "size")
+    # At most two cells for each slot.
     return (
         records.withColumn("place", F.row_number().over(inside) - 1)
-        .join(F.broadcast(starts), "virtual_slot")
+        .join(F.broadcast(starts), ["virtual_slot", "cell"])
         .withColumn("slot", (F.col("start") + F.col("place")).cast("long"))
-        .drop("start", "place")
+        .drop("start", "place", "cell")
     )

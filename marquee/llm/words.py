@@ -7,6 +7,7 @@ no Python object is made per word.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +23,16 @@ _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+BLOCK = 1 << 18
+"""Bytes whose hash sums are computed at once, and entries of the tables of powers."""
 
 
-def _power_table(base: int, length: int) -> np.ndarray:
-    if len(_powers[base]) < length:
-        table = np.full(length, base, np.uint64)
-        table[0] = 1
-        _powers[base] = np.multiply.accumulate(table)
-    return _powers[base][:length]
+@functools.cache
+def _powers(base: int) -> np.ndarray:
+    """``base`` to the power of 0 up to BLOCK, modulo 2**64."""
+    table = np.full(BLOCK + 1, base, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -71,10 +73,31 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     inner = offsets[1:]
     after[inner[inner > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * _power_table(_BASE, len(data) or 1)[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(_word_sums(data, starts, ends)), np.searchsorted(starts, offsets)
+
+
+def _word_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per word the sum of its letters times BASE to the power of their place in the word.
+
+    Sums run over all of ``data`` and are taken at both ends of each word. They are computed
+    block by block, so that a very long text needs no table of its own length.
+    """
+    at_start, at_end = np.zeros(len(starts), np.uint64), np.zeros(len(ends), np.uint64)
+    before, scale = np.uint64(0), np.ones(1, np.uint64)
+    powers, shifts = _powers(_BASE), []
+    for at in range(0, len(data), BLOCK):
+        block = data[at : at + BLOCK]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_LOWER[block] * powers[: len(block)], out=sums[1:])
+        sums = sums * scale + before
+        first, last = np.searchsorted(starts, [at, at + len(block)])
+        at_start[first:last] = sums[starts[first:last] - at]
+        first, last = np.searchsorted(ends, [at + 1, at + len(block) + 1])
+        at_end[first:last] = sums[ends[first:last] - at]
+        before, scale = sums[-1], scale * powers[BLOCK]
+        shifts.append(pow(_INVERSE, at, 1 << 64))
+    back = _powers(_INVERSE)[starts % BLOCK] * np.array(shifts, np.uint64)[starts // BLOCK]
+    return (at_end - at_start) * back
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
