@@ -16,38 +16,52 @@ from marquee.plans.workspace import materialize, new_work_dir
 from marquee.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with other names than ``text`` replaced by numbers, which no operator uses."""
+    return docs.toDF(*[name if name == "text" else f"column {k}" for k, name in enumerate(docs.columns)])
+
+
+def _named(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` of ``_numbered(docs)`` with the columns of ``docs`` again."""
+    return rows.select(*[f"`{name}`" for name in _numbered(docs).columns]).toDF(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those far from every language in ``lang``."""
+    """Drop documents without letters, null and empty ones among them, and those far from
+    every language in ``lang``."""
     model = languages.fit_languages(docs, F.xxhash64("text"))
-    found = languages.identify(docs, model)
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    found = languages.identify(_numbered(docs), model)
+    return _named(found.where(~F.col("rejected")), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are written unlike those labelled good."""
+    """Drop documents that are written unlike those labelled good. Null and empty texts are
+    judged like others, as texts without any words."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where("good").select(*docs.columns)
+    return _named(quality.score_quality(_numbered(docs), model).where("good"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id.
+    """Keep one document of each group of near duplicates.
 
-    Of rows that repeat an id one stays. Rows without an id can't be told apart and stay.
+    Each row is judged by its own text, whether or not its id is null or repeated. Of rows
+    that are equal in id and text one stays.
     """
-    found = near_dedup.near_duplicates(docs).where(F.col("doc_id").isNotNull())
-    by_id = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct(*docs.columns).alias("document"))
+    found = near_dedup.near_duplicates(keyed.select("doc_id", "document.text"))
+    by_key = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
     special = materialize(
-        by_id.where((F.col("doc_id") != F.col("component_id")) | (F.col("rows") > 1)),
-        new_work_dir(spark, "near-duplicate-ids"),
+        by_key.where((F.col("doc_id") != F.col("component_id")) | (F.col("rows") > 1)),
+        new_work_dir(spark, "near-duplicate-keys"),
     )
-    single = docs.join(special.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    single = keyed.join(special.select("doc_id"), "doc_id", "left_anti")
     repeated = special.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     once = (
-        near_dedup.likely_among(docs, "doc_id", repeated, "doc_id")
+        near_dedup.likely_among(keyed, "doc_id", repeated, "doc_id")
         .join(repeated, "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
     )
-    return single.unionByName(once.select(*docs.columns))
+    return single.unionByName(once).select("document.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +79,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, token_ids`` of each document of the mix."""
+    """``doc_id, token_ids`` of each document of the mix; null and empty texts have no tokens."""
     return bpe.encode_documents(docs, tokenizer_file(WORD_VOCABULARY).decode("utf-8"))
 
 
