@@ -7,7 +7,9 @@ partial row per task to the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import format_rating_dates
@@ -30,20 +32,72 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_value_counts(ratings: DataFrame) -> DataFrame:
+    """How often each movie got each value: ``MovieID, Rating, count``.
+
+    Every report except the list of ratings itself follows from this table. It adds up:
+    the counts of old and of new ratings together are those of all ratings, so a job that
+    keeps it never reads old ratings again.
+    """
+    return ratings.groupBy("MovieID", "Rating").agg(F.count(F.lit(1)).alias("count"))
+
+
+def add_counts(*parts: DataFrame) -> DataFrame:
+    """One table of ``movie_value_counts`` from those of separate sets of ratings."""
+    rows = functools.reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("MovieID", "Rating").agg(F.sum("count").alias("count"))
+
+
+def movie_stats_of_counts(counts: DataFrame) -> DataFrame:
+    """``movie_stats`` from ``movie_value_counts``."""
+    rated = F.sum("count")
+    return counts.groupBy("MovieID").agg(
+        (F.sum(F.col("Rating").cast("long") * F.col("count")) / rated).alias("AvgRating"), rated.alias("RatingCount")
+    )
+
+
+def rating_distribution_of_counts(counts: DataFrame) -> DataFrame:
+    """``rating_distribution`` from ``movie_value_counts``."""
+    return counts.groupBy("Rating").agg(F.sum("count").alias("count"))
+
+
+def delivery_changes(ratings: DataFrame, latest: Column) -> DataFrame:
+    """Each movie's count and mean before and after the ratings where ``latest`` holds.
+
+    Only movies with such a rating have a row. Both sides come from one pass over
+    ``ratings``, in which each task first adds up its own rows.
+    """
+    before = F.when(~latest, F.col("Rating"))
+    return (
+        ratings.groupBy("MovieID")
+        .agg(
+            F.count(before).alias("OldRatingCount"),
+            F.count("Rating").alias("NewRatingCount"),
+            F.avg(before).alias("OldAvgRating"),
+            F.avg("Rating").alias("NewAvgRating"),
+        )
+        .where(F.col("OldRatingCount") < F.col("NewRatingCount"))
+    )
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Number of ratings per observed rating value."""
     return value_counts(ratings, "Rating")
 
 
 def rating_stats(ratings: DataFrame) -> DataFrame:
-    """Five rows ``(summary, Rating)``: count, mean, sample stddev, min and max as text.
+    """Five rows ``(summary, Rating)``: count, mean, sample stddev, min and max as text."""
+    return rating_stats_of_distribution(rating_distribution(ratings))
+
+
+def rating_stats_of_distribution(distribution: DataFrame) -> DataFrame:
+    """``rating_stats`` from the number of ratings of each value.
 
-    Ratings are counted by value and then summed as whole numbers, so the texts are the
-    same to the last digit however the rows are partitioned. ``stack`` turns the single
-    row into the five report rows.
+    Values are summed as whole numbers, so the texts are the same to the last digit however
+    the rows are partitioned. ``stack`` turns the single row into the five report rows.
     """
     times, value = F.col("count").cast("decimal(20,0)"), F.col("Rating").cast("decimal(10,0)")
-    sums = value_counts(ratings.where(F.col("Rating").isNotNull()), "Rating").agg(
+    sums = distribution.where(F.col("Rating").isNotNull()).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("n"),
         F.sum(times * value).alias("total"),
         F.sum(times * value * value).alias("squares"),
@@ -102,7 +156,12 @@ def movie_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     The aggregate runs before the join, so only one row per movie meets the
     catalog.
     """
-    return join_on_movie(movie_stats(ratings), titles).select(
+    return summary_of_stats(movie_stats(ratings), titles)
+
+
+def summary_of_stats(stats: DataFrame, titles: DataFrame) -> DataFrame:
+    """``movie_summary`` from the figures of ``movie_stats``."""
+    return join_on_movie(stats, titles).select(
         "MovieID", "AvgRating", "RatingCount", "YearOfRelease", "Title"
     )
 

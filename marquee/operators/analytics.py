@@ -329,3 +329,30 @@ def uncatalogued_movies(ratings: DataFrame, classified_titles: DataFrame) -> Dat
             "RatingCount",
         )
     )
+
+
+def rating_prior_record(ratings: DataFrame) -> DataFrame:
+    """Each rating with the number and mean of earlier ratings of its movie and by its customer.
+
+    Earlier means on an earlier date; ratings of the same date never count. Ratings are
+    added up per movie and date (and per customer and date) first, so the running sums go
+    over days, not ratings, and a very popular movie is no larger than its days.
+    """
+    record = ratings
+    for key, name in (("MovieID", "Movie"), ("CustomerID", "Customer")):
+        days = ratings.groupBy(key, "Date").agg(F.sum("Rating").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+        earlier = Window.partitionBy(key).orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.sum("_rows").over(earlier)
+        record = record.join(
+            days.select(
+                key,
+                "Date",
+                F.coalesce(before, F.lit(0)).alias(f"{name}RatingsBefore"),
+                (F.sum("_sum").over(earlier) / before).alias(f"{name}AvgBefore"),
+            ),
+            [key, "Date"],
+        )
+    return record.select(
+        "MovieID", "CustomerID", "Rating", "Date",
+        "MovieRatingsBefore", "MovieAvgBefore", "CustomerRatingsBefore", "CustomerAvgBefore",
+    )

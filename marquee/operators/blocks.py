@@ -7,8 +7,8 @@ window. One window over a whole file would put that file into one task, and
 one file may hold a large share of all lines. The carry therefore runs on two
 levels:
 
-1. Lines are cut into chunks: a fixed range of line numbers, or one read split
-   of a text file. Within each ``(file, chunk)`` a running ``last(ignorenulls)``
+1. Lines are cut into chunks: a fixed range of line numbers, in text files counted
+   inside each read split. Within each ``(file, chunk)`` a running ``last(ignorenulls)``
    gives every line the nearest earlier header inside its chunk. No window
    partition is ever larger than one chunk, however popular a movie or large a
    file is.
@@ -26,7 +26,7 @@ partitioned on ``(file, chunk)``. Headers never carry from one file to another.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,6 +47,9 @@ DEFAULT_CHUNK_LINES = 1 << 13
 # length needs one row per group in the outermost window.
 CHUNKS_PER_GROUP = 1 << 12
 
+# A usual size of read splits, whose positions in their file are byte offsets.
+SPLIT_BYTES = 1 << 27
+
 
 _FIXED_WIDTH = (
     T.BooleanType,
@@ -66,7 +69,7 @@ def carry_block_key(
     unshuffled: DataFrame,
     *,
     file_col: str,
-    chunk_col: str,
+    chunk_cols: Sequence[str],
     order_col: str,
     is_key: Column,
     key_fields: Mapping[str, Column],
@@ -76,12 +79,15 @@ def carry_block_key(
     """Give every line the key of the nearest key line at or before it in its file.
 
     Key lines are those where ``is_key`` holds; their key is the struct of
-    ``key_fields``. Lines are ordered by ``(chunk_col, order_col)`` within
+    ``key_fields``. Lines are ordered by ``(*chunk_cols, order_col)`` within
     ``file_col``; ``out_col`` is null before a file's first key line.
     ``window_columns`` adds further columns computed over the same per-chunk
     window, so they share its shuffle and sort.
 
-    ``lines`` are partitioned by ``(file_col, chunk_col)``; ``unshuffled`` are the same
+    ``chunk_cols`` are one number, or two where a file's chunks lie in read splits: the
+    split's start and the chunk's number inside it.
+
+    ``lines`` are partitioned by ``(file_col, *chunk_cols)``; ``unshuffled`` are the same
     lines as they are read, from which the per-chunk table is built. That table takes
     fixed-width key fields with ``max_by`` in one hash aggregate; text fields, when there are any, are fetched by a join with the
     (sparse) key lines.
@@ -89,7 +95,8 @@ def carry_block_key(
     key = F.when(F.col("_is_key"), F.struct(*[c.alias(n) for n, c in key_fields.items()]))
     staged = lines.withColumn("_is_key", is_key).withColumn("_key", key)
     stored = unshuffled.withColumn("_is_key", is_key).withColumn("_key", key)
-    in_chunk = Window.partitionBy(file_col, chunk_col).orderBy(order_col)
+    chunk = [file_col, *chunk_cols]
+    in_chunk = Window.partitionBy(*chunk).orderBy(order_col)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [make(in_chunk).alias(name) for name, make in (window_columns or {}).items()]
     local = staged.select(
@@ -100,7 +107,7 @@ def carry_block_key(
     fixed = [f.name for f in fields if isinstance(f.dataType, _FIXED_WIDTH)]
     other = [f.name for f in fields if f.name not in fixed]
     position = F.when(F.col("_is_key"), F.col(order_col))
-    chunk_last = stored.groupBy(file_col, chunk_col).agg(
+    chunk_last = stored.groupBy(*chunk).agg(
         F.max(position).alias("_last_pos"),
         *[F.max_by(F.col(f"_key.{name}"), position).alias(name) for name in fixed],
     )
@@ -108,31 +115,55 @@ def carry_block_key(
         keyed = (
             stored.where(F.col("_is_key"))
             .select(
-                file_col,
-                chunk_col,
+                *chunk,
                 F.col(order_col).alias("_last_pos"),
                 *[F.col(f"_key.{name}").alias(name) for name in other],
             )
             .distinct()
         )
-        chunk_last = chunk_last.join(keyed, [file_col, chunk_col, "_last_pos"], "left")
+        chunk_last = chunk_last.join(keyed, [*chunk, "_last_pos"], "left")
     chunk_key = F.when(
         F.col("_last_pos").isNotNull(), F.struct(*[F.col(f.name) for f in fields])
     )
-    carried = carry_from_earlier(
-        chunk_last.select(file_col, chunk_col, chunk_key.alias("_chunk_key")),
-        file_col=file_col,
-        position_col=chunk_col,
-        key_col="_chunk_key",
-        out_col="_carried_key",
-    )
+    chunk_last = chunk_last.select(*chunk, chunk_key.alias("_chunk_key"))
+    if len(chunk_cols) == 1:
+        carried = carry_from_earlier(
+            chunk_last, file_col=file_col, position_col=chunk_cols[0], key_col="_chunk_key", out_col="_carried_key"
+        )
+    else:
+        carried = _carry_through_splits(chunk_last, file_col, *chunk_cols)
     return (
-        local.join(carried, [file_col, chunk_col], "left")
+        local.join(carried, chunk, "left")
         .withColumn(out_col, F.coalesce("_local_key", "_carried_key"))
         .drop("_local_key", "_carried_key", "_key", "_is_key")
     )
 
 
+def _carry_through_splits(table: DataFrame, file_col: str, split_col: str, chunk_col: str) -> DataFrame:
+    """``carry_from_earlier`` for chunks inside read splits: first among the chunks of each
+    split, then from the last key of all earlier splits of the file."""
+    within = carry_from_earlier(
+        table.withColumn("_split", F.struct(file_col, split_col)),
+        file_col="_split",
+        position_col=chunk_col,
+        key_col="_chunk_key",
+        out_col="_within_split",
+    ).select(F.col(f"_split.{file_col}").alias(file_col), F.col(f"_split.{split_col}").alias(split_col), chunk_col, "_within_split")
+    numbered = F.when(F.col("_chunk_key").isNotNull(), F.col(chunk_col))
+    splits = table.groupBy(file_col, split_col).agg(F.max_by("_chunk_key", numbered).alias("_split_key"))
+    across = carry_from_earlier(
+        splits,
+        file_col=file_col,
+        position_col=split_col,
+        key_col="_split_key",
+        out_col="_before_split",
+        group_size=CHUNKS_PER_GROUP * SPLIT_BYTES,
+    )
+    return within.join(across, [file_col, split_col]).select(
+        file_col, split_col, chunk_col, F.coalesce("_within_split", "_before_split").alias("_carried_key")
+    )
+
+
 def carry_from_earlier(
     table: DataFrame,
     *,
@@ -181,7 +212,7 @@ def annotate_blocks(
     *,
     file_col: str = "source_file",
     order_col: str = "line_no",
-    chunk_col: str | None = None,
+    split_col: str | None = None,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     count_copies: bool = False,
     with_header_text: bool = False,
@@ -191,9 +222,9 @@ def annotate_blocks(
 
     ``lines`` holds ``file_col``, ``order_col`` and ``value``. Rows that repeat a
     ``(file, order)`` position are copies of one line (a file delivered twice)
-    and are kept once. When ``chunk_col`` is None, chunks are ranges of
-    ``chunk_lines`` positions; otherwise the given column (for example a read
-    split's start offset) is the chunk.
+    and are kept once. Chunks are ranges of ``chunk_lines`` positions. Where ``split_col``
+    gives the start of the read split that a line comes from, positions count inside that
+    split, and so do chunks; a file that can't be split still has chunks of that size.
 
     Adds ``Trimmed`` (the line without U+0000-U+0020 at either end),
     ``IsHeader``, ``BlockLine`` (the position of the block's header, null for
@@ -213,15 +244,14 @@ def annotate_blocks(
             "IsHeader", detect_header_suffix(F.col("Trimmed"))
         )
 
-    if chunk_col is None:
-        chunk_col = "_chunk"
-        lines = lines.withColumn(chunk_col, F.expr(f"`{order_col}` div {int(chunk_lines)}"))
+    chunk_cols = ["_chunk"] if split_col is None else [split_col, "_chunk"]
+    lines = lines.withColumn("_chunk", F.expr(f"`{order_col}` div {int(chunk_lines)}"))
     # A line without a file belongs to no block.
     lines = lines.where(F.col(file_col).isNotNull())
     # The one shuffle of all lines, on the window's partition key. It moves the stored
     # columns alone; columns parsed below it are computed once per line, after the
     # shuffle, and later filters cannot re-run them.
-    staged = with_header_flag(lines.repartition(file_col, chunk_col))
+    staged = with_header_flag(lines.repartition(file_col, *chunk_cols))
     for name, make in (line_columns or {}).items():
         staged = staged.withColumn(name, make(F.col("Trimmed")))
     key_fields = {
@@ -237,7 +267,7 @@ def annotate_blocks(
         staged,
         with_header_flag(lines),
         file_col=file_col,
-        chunk_col=chunk_col,
+        chunk_cols=chunk_cols,
         order_col=order_col,
         is_key=F.col("IsHeader"),
         key_fields=key_fields,
@@ -245,7 +275,7 @@ def annotate_blocks(
         window_columns=window_columns,
     )
     if count_copies:
-        same_line = Window.partitionBy(file_col, chunk_col, order_col)
+        same_line = Window.partitionBy(file_col, *chunk_cols, order_col)
         annotated = annotated.withColumn("Copies", F.count(F.lit(1)).over(same_line))
     annotated = (
         annotated.where(~F.col("_repeat"))

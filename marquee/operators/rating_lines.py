@@ -52,7 +52,7 @@ def classify_rating_lines(
     *,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     count_copies: bool = False,
-    chunk_col: str | None = None,
+    split_col: str | None = None,
     order_col: str = "line_no",
     with_header_text: bool = False,
 ) -> DataFrame:
@@ -60,7 +60,7 @@ def classify_rating_lines(
     blocks = annotate_blocks(
         lines,
         order_col=order_col,
-        chunk_col=chunk_col,
+        split_col=split_col,
         chunk_lines=chunk_lines,
         count_copies=count_copies,
         with_header_text=with_header_text,

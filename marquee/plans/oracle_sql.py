@@ -451,3 +451,29 @@ SELECT MovieID, CustomerID,
 )
 SELECT c.MovieID, c.CustomerID, c.Rating, c.Date FROM current c JOIN probe p USING (MovieID, CustomerID)"""
 )
+
+_ARRIVALS = """(SELECT r.*, l.file_modified FROM ratings r JOIN
+  (SELECT DISTINCT source_file, line_no, file_modified FROM rating_lines) l USING (source_file, line_no))"""
+
+LATEST_DELIVERY_CHANGES = _with_ratings(
+    f"""SELECT MovieID, count(*) FILTER (NOT latest) AS OldRatingCount, count(*) AS NewRatingCount,
+         avg(Rating) FILTER (NOT latest) AS OldAvgRating, avg(Rating) AS NewAvgRating
+       FROM (SELECT *, file_modified = (SELECT max(file_modified) FROM rating_lines) AS latest FROM {_ARRIVALS})
+       GROUP BY MovieID HAVING bool_or(latest)"""
+)
+
+RATING_HISTORY = _with_ratings(
+    f"""SELECT MovieID, CustomerID, Rating, Date AS ValidFrom,
+         lead(Date) OVER (PARTITION BY MovieID, CustomerID ORDER BY Date) AS ValidTo
+       FROM (SELECT * FROM {_ARRIVALS} QUALIFY row_number() OVER (
+         PARTITION BY MovieID, CustomerID, Date ORDER BY file_modified DESC, source_file DESC, line_no DESC) = 1)"""
+)
+
+RATING_PRIOR_RECORD = _with_ratings(
+    """SELECT MovieID, CustomerID, Rating, Date,
+         count(*) OVER movie AS MovieRatingsBefore, avg(Rating) OVER movie AS MovieAvgBefore,
+         count(*) OVER customer AS CustomerRatingsBefore, avg(Rating) OVER customer AS CustomerAvgBefore
+       FROM ratings WINDOW
+         movie AS (PARTITION BY MovieID ORDER BY Date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+         customer AS (PARTITION BY CustomerID ORDER BY Date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+)

@@ -9,12 +9,14 @@ the shared work root, and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import (
     aggregates,
     analytics,
     audit,
     blocks,
+    current,
     pairs,
     rating_lines,
     sketches,
@@ -127,6 +129,35 @@ def release_year_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return aggregates.release_year_distribution(movie_summary(spark, tables_dir))
 
 
+def latest_delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the newest files changed: each affected movie's count and mean before and after.
+
+    The latest delivery is every line with the greatest ``file_modified``, whether or not
+    it holds ratings.
+    """
+    lines = rating_lines_table(spark, tables_dir)
+    rows = rating_lines.rating_rows(rating_lines.classify_rating_lines(lines), "file_modified")
+    newest = lines.agg(F.max("file_modified").alias("newest"))
+    # One row, so that Spark joins it without a shuffle.
+    return aggregates.delivery_changes(
+        rows.join(F.broadcast(newest)), F.col("file_modified") == F.col("newest")
+    ).select("MovieID", "OldRatingCount", "NewRatingCount", "OldAvgRating", "NewAvgRating")
+
+
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with the period in which it was its customer's current one."""
+    return current.rating_periods(current.rating_versions(classified_rating_lines(spark, tables_dir)))
+
+
+def rating_prior_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with what was known of its movie and its customer before that day.
+
+    The parsed ratings are written first, since three plans read them.
+    """
+    parsed = workspace.materialize(ratings(spark, tables_dir), workspace.new_work_dir(spark, "ratings"))
+    return analytics.rating_prior_record(parsed)
+
+
 def count_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.row_count(ratings(spark, tables_dir), "RatingCount")
 

@@ -38,3 +38,23 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_buckets(df: DataFrame, path: str, column: str) -> DataFrame:
+    """``materialize`` in buckets of ``column``, one for each shuffle partition.
+
+    Spark knows how such a table is partitioned: joins and grouped aggregates on ``column``
+    between tables written in one session run without a shuffle. The table is registered
+    under a name of its own, since only registered tables have buckets.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"buckets_{uuid.uuid4().hex}"
+    (
+        df.repartition(buckets, column)
+        .write.bucketBy(buckets, column)
+        .sortBy(column)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,46 @@ class HadoopFiles:
         was stopped leaves a folder without any."""
         return bool(self.fs.globStatus(self.path(f"{folders}/part-*")))
 
+    def finished_batches(self, root: str) -> list[int]:
+        """Numbers of the ``batch=<number>`` folders that hold a finished data file."""
+        found = self.fs.globStatus(self.path(f"{root}/batch=*/part-*")) or []
+        return sorted({int(s.getPath().getParent().getName().split("=")[1]) for s in found})
+
+    def numbered(self, pattern: str) -> list[int]:
+        """The numbers in the names of files that match ``pattern``, where it has its ``*``."""
+        before, after = pattern.rsplit("/", 1)[-1].split("*")
+        names = [s.getPath().getName() for s in self.fs.globStatus(self.path(pattern)) or []]
+        middles = [name[len(before) : len(name) - len(after)] for name in names]
+        return sorted(int(middle) for middle in middles if middle.isdigit())
+
+    def can_concatenate(self, folder: str) -> bool:
+        """Whether the store can join files into one without copying them."""
+        return bool(self.fs.hasPathCapability(self.path(folder), "fs.capability.paths.concat"))
+
+    def concatenate(self, first: str, others: list[str]) -> None:
+        """Append ``others`` to the file ``first``, in this order; they are gone afterwards."""
+        paths = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(others))
+        for place, other in enumerate(others):
+            paths[place] = self.path(other)
+        self.fs.concat(self.path(first), paths)
+
+    def write_text(self, text: str, path: str) -> None:
+        """Put a small UTF-8 file in place, whole or not at all."""
+        staged = f"{path}.{uuid.uuid4().hex}"
+        stream = self.fs.create(self.path(staged), False)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+        self.replace(staged, path)
+
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self.path(path))
+        try:
+            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode("utf-8")
+        finally:
+            stream.close()
+
     def mkdirs(self, folder: str) -> None:
         self.fs.mkdirs(self.path(folder))
 

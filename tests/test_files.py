@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Observation
 
 from lines import expected_ratings
+from marquee.operators.rating_lines import classify_rating_lines, rating_rows
 from marquee.sources import tables
 from marquee.plans import text_files
 from marquee.sinks import csv_reports
@@ -128,3 +131,31 @@ def test_union_by_name_keeps_duplicates_and_matches_names(spark):
     left = spark.createDataFrame([(1, "a")], "id int, name string")
     right = spark.createDataFrame([("a", 1), ("b", 2)], "name string, id int")
     assert sorted(map(tuple, tables.union_by_name([left, right]).collect())) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_unsplittable_text_has_bounded_windows(spark, scratch):
+    import gzip
+
+    block = ["7:"] + [f"{c},{1 + c % 5},2005-01-{1 + c % 28:02d}" for c in range(5000)]
+    files = {"a.txt": ["1,1,2001-01-01", *block, "bad:", "1,1,2001-01-01"], "b.txt": block[1:] + block}
+    os.makedirs(f"{scratch}/logs")
+    for name, lines in files.items():
+        with gzip.open(f"{scratch}/logs/{name}.gz", "wt", encoding="utf-8", newline="") as out:
+            out.write("".join(f"{line}\n" for line in lines))
+    lines = tables.scan_rating_files(spark, f"{scratch}/logs")
+    found = classify_rating_lines(lines, split_col="split_start", order_col="split_pos", chunk_lines=100)
+    assert sorted(tuple(r) for r in rating_rows(found).collect()) == expected_ratings(files)
+    windows = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Window [" in line]
+    assert any("split_start" in line and "_chunk" in line for line in windows)
+
+
+def test_several_files_load_as_one_table_of_unchanged_lines(spark, scratch):
+    files = {"a.txt": ["\ufeff1:", " 10,5,2004-03-01\r", "", "same"], "b.txt": ["\ufeff", "same"], "c.txt": []}
+    _write(f"{scratch}/logs", files)
+    loaded = text_files.load_rating_lines(spark, [f"{scratch}/logs/{name}" for name in files])
+    assert sorted(r.value for r in loaded.collect()) == sorted(line for lines in files.values() for line in lines)
+
+
+def test_a_missing_column_is_an_error(spark):
+    with pytest.raises(AnalysisException):
+        tables.union_by_name([spark.range(1), spark.range(1).withColumnRenamed("id", "other")]).collect()

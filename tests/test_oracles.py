@@ -28,6 +28,9 @@ CASES = [
     (q.rating_distribution, sql.RATING_DISTRIBUTION),
     (q.release_year_distribution, sql.RELEASE_YEAR_DISTRIBUTION),
     (q.count_ratings, sql.RATING_COUNT),
+    (q.latest_delivery_changes, sql.LATEST_DELIVERY_CHANGES),
+    (q.rating_history, sql.RATING_HISTORY),
+    (q.rating_prior_record, sql.RATING_PRIOR_RECORD),
     (q.rating_block_index, sql.RATING_BLOCK_INDEX),
     (q.file_ingest_audit, sql.FILE_INGEST_AUDIT),
     (q.ratings_outside_scale, sql.RATINGS_OUTSIDE_SCALE),
