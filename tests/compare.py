@@ -18,7 +18,7 @@ def duckdb_rows(tables_dir: str, sql: str, tables: tuple[str, ...]) -> pd.DataFr
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
