@@ -8,9 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lines import RATING_SCHEMA, catalog_table, rating_table
+from lines import catalog_table, expected_ratings, rating_table
 from marquee.operators import aggregates, current, models, rating_lines
-from marquee.plans import refresh, stored
+from marquee.plans import refresh, stored, text_files
 from marquee.plans.modeling import merge_buckets
 from marquee.plans.workspace import materialize_buckets
 from marquee.sinks import csv_reports, versions
@@ -157,3 +157,56 @@ def test_a_report_is_joined_from_parts_where_the_store_can(spark, scratch, monke
         assert os.listdir(f"{scratch}/out") == ["r.csv"]
         back = csv_reports.read_report(spark, path, table.schema)
         assert [tuple(r) for r in back.collect()] == [tuple(r) for r in data.orderBy("id").collect()]
+
+
+def test_an_erased_customer_stays_erased(spark, scratch):
+    # Made-up lines: customer 10 in ratings, in rejected lines and, as a movie, in a bad header.
+    logs = {"a.txt": ["1:", "10,5,2004-03-01", "11,4,2004-03-01", "11,4,2004-03-01", "0010,x", "110,x", "10:a", "a10:", "x"]}
+    inputs = rating_table(spark, logs), catalog_table(spark, CATALOG)
+    root, reports = f"{scratch}/tables", f"{scratch}/reports"
+    stored.store_tables(*inputs, root, f"{scratch}/1", reports)
+    others = [r for r in rows(versions.read_tables(spark, root)["ratings"]) if r[1] != 10]
+
+    def check():
+        tables = versions.read_tables(spark, root)
+        assert rows(tables["ratings"]) == others
+        assert sorted(r.value for r in tables["rejected_rating_lines"].collect()) == ["110,x", "a10:", "x"]
+        found = {r.name: rows(refresh.read_published(spark, reports, r.name)) for r in refresh.REPORTS}
+        assert {r[1] for r in found["ratings_with_titles"]} == {11}
+        assert found["rating_distribution"] == [(4, 2)]
+
+    stored.erase_customer(spark, root, reports, 10, f"{scratch}/2")
+    check()
+    stored.store_tables(*inputs, root, f"{scratch}/3", reports)
+    check()
+    stored.erase_customer(spark, root, reports, 999, f"{scratch}/4")  # a customer without data
+    check()
+    assert stored.erased_customers(spark, root) == [10, 999]
+
+
+def test_clean_logs_parse_to_the_same_ratings(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_RECORDS", 50)
+    logs = {**LOGS, "c.txt": ["+007:", *[f"{c % 90},{c % 6},2005-{1 + c % 12}-7" for c in range(700)]]}
+    classified = rating_lines.classify_rating_lines(rating_table(spark, logs))
+    parsed = rating_lines.rating_rows(classified, "line_no")
+    text_files.write_clean_logs(parsed.where("false"), f"{scratch}/logs")
+    for _ in range(2):
+        text_files.write_clean_logs(parsed, f"{scratch}/logs")
+        assert rows(text_files.parse_rating_files(spark, f"{scratch}/logs")) == sorted(expected_ratings(logs), key=repr)
+    records = rows(text_files.read_log_records(spark, f"{scratch}/logs"))
+    assert records == sorted(((m, f"{c},{r},{d}") for m, c, r, d in expected_ratings(logs)), key=repr)
+    text = [r.value for r in spark.read.text(f"{scratch}/logs").collect()]
+    headers = [line for line in text if line.endswith(":")]
+    assert len(text) - len(headers) == len(records) and headers.count("7:") > 5
+
+
+def test_predictors_by_hand(spark):
+    training = spark.createDataFrame([(1, 1, 5), (1, 2, 3), (2, 1, 1)], "MovieID int, CustomerID int, Rating int")
+    answers = spark.createDataFrame([(1, 3, 5), (3, 2, 4)], "MovieID int, CustomerID int, Rating int")
+    bias = lambda *pairs: spark.createDataFrame(pairs, "Id int, Bias double")
+    found = models.compare_predictors(training, answers, 3.0, bias((1, 0.5)), bias((2, -1.0)))
+    errors = {"global_mean": (2.0, 1.0), "movie_mean": (1.0, 1.0), "customer_mean": (2.0, 1.0), "baseline": (1.5, 2.0)}
+    got = {r.Model: (r.Pairs, round(r.RMSE, 9)) for r in found.collect()}
+    assert got == {name: (2, round(((a * a + b * b) / 2) ** 0.5, 9)) for name, (a, b) in errors.items()}
+    nothing = models.compare_predictors(training, answers.where("false"), 3.0, bias(), bias())
+    assert {(r.Pairs, r.RMSE) for r in nothing.collect()} == {(0, None)}
