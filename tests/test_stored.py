@@ -123,11 +123,9 @@ def test_an_update_rewrites_only_the_buckets_it_touches(spark, scratch):
 
 def test_model_rounds_do_not_shuffle_the_ratings(spark, scratch):
     ratings = spark.createDataFrame([(m, c, 1 + m * c % 5) for m in range(30) for c in range(20)], "MovieID int, CustomerID int, Rating int")
-    keep = lambda df, name, by=None: (
-        materialize_buckets(df, f"{scratch}/{name}", by) if by else df.sparkSession.createDataFrame(df.collect(), df.schema)
-    )
-    train = keep(ratings, "train-plan", "CustomerID")
-    offsets = keep(ratings.groupBy("CustomerID").agg(F.avg("Rating").alias("_bc")), "offsets-plan", "CustomerID")
+    keep_by = lambda df, name, column: materialize_buckets(df, f"{scratch}/{name}", column)
+    train = keep_by(ratings, "train-plan", "CustomerID")
+    offsets = keep_by(ratings.groupBy("CustomerID").agg(F.avg("Rating").alias("_bc")), "offsets-plan", "CustomerID")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -135,7 +133,7 @@ def test_model_rounds_do_not_shuffle_the_ratings(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
-    mu, movie, customer = models.fit_baseline(ratings, keep, rounds=2)
+    mu, movie, customer = models.fit_baseline(ratings, lambda df, name: df, keep_by, rounds=2)
     assert movie.count() == 30 and customer.count() == 20 and 1 < mu < 5
 
 
