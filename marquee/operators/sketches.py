@@ -112,22 +112,11 @@ def minhash_signatures(sets: DataFrame, hashes: int, seed: int) -> DataFrame:
     """``(MovieID, Signature)``: for each of ``hashes`` seeded hash functions, the
     minimum hash over the movie's customers.
 
-    The per-row hashes feed a partial aggregate, so the shuffle carries at most
-    ``hashes`` values per movie and task, never the customer sets.
+    All minima are taken in one pass over the pairs, and the shuffle carries one row per
+    movie and task, never the customer sets.
     """
-    indexed = sets.select(
-        "MovieID",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(hashes - 1)),
-                lambda i: F.xxhash64(F.lit(seed), i, F.col("CustomerID")),
-            )
-        ).alias("i", "h"),
-    )
-    minima = indexed.groupBy("MovieID", "i").agg(F.min("h").alias("h"))
-    return minima.groupBy("MovieID").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda x: x["h"]).alias("Signature")
-    )
+    minima = [F.min(F.xxhash64(F.lit(seed), F.lit(i), "CustomerID")) for i in range(hashes)]
+    return sets.groupBy("MovieID").agg(F.array(*minima).alias("Signature"))
 
 
 def approx_similar_movie_pairs(

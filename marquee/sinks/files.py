@@ -77,6 +77,17 @@ class HadoopFiles:
         finally:
             stream.close()
 
+    def read_head(self, path: str, length: int) -> bytes:
+        """The first bytes of a file, unpacked where its name tells how it is compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+        codec = codecs.getCodec(self.path(path))
+        stream = self.fs.open(self.path(path))
+        try:
+            plain = stream if codec is None else codec.createInputStream(stream)
+            return bytes(byte for byte in (plain.read() for _ in range(length)) if byte >= 0)
+        finally:
+            stream.close()
+
     def mkdirs(self, folder: str) -> None:
         self.fs.mkdirs(self.path(folder))
 

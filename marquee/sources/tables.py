@@ -9,11 +9,17 @@ so that line order can be recovered without a global sort.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.sinks.files import HadoopFiles
+
 RATING_LINES_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -52,42 +58,60 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-# The UTF-8 encoding of U+FEFF, the byte-order mark.
-UTF8_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+BYTE_ORDER_MARK = "\ufeff"
+
 
+def file_system(uri: str) -> tuple[pa.fs.FileSystem, str]:
+    """Arrow's file system for a URI as Spark writes it, and the path inside."""
+    scheme, colon, rest = uri.partition(":")
+    return pa.fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
 
-def _read_heads(batches):
-    import pandas as pd
-    from pyarrow import fs
 
+def _read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each file starts with a mark; null where Arrow can't open the store."""
+    mark = BYTE_ORDER_MARK.encode("utf-8")
     for batch in batches:
         marked = []
-        for path in batch["source_file"]:
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            with filesystem.open_input_stream(inner) as stream:
-                marked.append(stream.read(len(UTF8_BYTE_ORDER_MARK)) == UTF8_BYTE_ORDER_MARK)
-        yield pd.DataFrame({"source_file": batch["source_file"], "marked": marked})
-
-
-def files_with_byte_order_mark(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The files, among ``files``, whose first bytes are a UTF-8 byte-order mark.
-
-    Each task opens its share of the files and reads three bytes, so the check
-    costs one small read per file, wherever the files are stored.
+        for uri in batch["uri"].to_pylist():
+            try:
+                filesystem, path = file_system(uri)
+                with filesystem.open_input_stream(path) as stream:
+                    marked.append(stream.read(len(mark)) == mark)
+            except (pa.ArrowException, OSError):
+                marked.append(None)
+        yield batch.append_column("marked", pa.array(marked, pa.bool_()))
+
+
+def files_with_byte_order_mark(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """URIs of the files whose first bytes are a UTF-8 byte-order mark.
+
+    Tasks list the files and read three bytes of each. Files in stores that only Spark's own
+    readers can open are read through those, from the driver. Only names of marked or
+    unread files are collected, a part of the file list that Spark plans every scan with.
     """
-    listing = spark.createDataFrame([(f,) for f in files], "source_file string")
-    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    return (
-        listing.repartition(tasks)
-        .mapInPandas(_read_heads, "source_file string, marked boolean")
-        .where(F.col("marked"))
-        .select(same_file_uri(F.col("source_file")).alias("source_file"))
+    files = spark.read.format("binaryFile").load(paths).select("path", F.col("_metadata.file_path").alias("uri"))
+    heads = files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
+        _read_heads, "path string, uri string, marked boolean"
     )
+    found = heads.where(F.coalesce("marked", F.lit(True))).collect()
+    mark = BYTE_ORDER_MARK.encode("utf-8")
+    return [
+        file.uri for file in found if file.marked or HadoopFiles(spark, file.path).read_head(file.path, len(mark)) == mark
+    ]
 
 
-def same_file_uri(uri: F.Column) -> F.Column:
-    """One spelling for a URI with an empty authority: ``file:///x`` becomes ``file:/x``."""
-    return F.regexp_replace(uri, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+def _restore_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put a byte-order mark before the first line of every file; lines come as they are read."""
+    last = None
+    for batch in batches:
+        splits = list(zip(batch["source_file"].to_pylist(), batch["split_start"].to_pylist()))
+        before = [last, *splits]
+        marks = [BYTE_ORDER_MARK if own[1] == 0 and own != earlier else "" for earlier, own in zip(before, splits)]
+        last = before[-1]
+        value = batch["value"]
+        place = batch.schema.get_field_index("value")
+        joined = pc.binary_join_element_wise(pa.array(marks, value.type), value, pa.scalar("", value.type))
+        yield batch.set_column(place, batch.schema.field(place), joined)
 
 
 def scan_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -100,34 +124,27 @@ def scan_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ever compared within one split, never joined on.
 
     The line reader drops a byte-order mark at the start of a file; the mark is
-    part of the delivered first line (it makes a first header malformed), so it
-    is put back on the first line of each file that starts with one.
+    part of the delivered first line (it makes a first header malformed). Files are
+    therefore looked at when this is called, and those that start with a mark get it back
+    while they are read. All other files are scanned without Python.
     """
     text = scan_text_lines(spark, paths)
-    lines = text.select(
-        same_file_uri(F.col("_metadata.file_path")).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("split_pos"),
-        "value",
-    )
-    marked = files_with_byte_order_mark(spark, text.inputFiles())
-    first_lines = (
-        lines.where(F.col("split_start") == 0)
-        .groupBy("source_file")
-        .agg(F.min("split_pos").alias("split_pos"))
-        .join(marked, "source_file")
-        .withColumn("_marked", F.lit(True))
-    )
-    return lines.join(first_lines, ["source_file", "split_pos"], "left").select(
-        "source_file",
-        "file_modified",
-        "split_start",
-        "split_pos",
-        F.when(F.col("_marked"), F.concat(F.lit("\ufeff"), F.col("value")))
-        .otherwise(F.col("value"))
-        .alias("value"),
-    )
+    file = F.col("_metadata.file_path")
+
+    def placed(lines: DataFrame) -> DataFrame:
+        return lines.select(
+            file.alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("file_modified"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("split_pos"),
+            "value",
+        )
+
+    marked = files_with_byte_order_mark(spark, paths)
+    if not marked:
+        return placed(text)
+    first = placed(text.where(file.isin(marked)))
+    return placed(text.where(~file.isin(marked))).unionByName(first.mapInArrow(_restore_marks, first.schema))
 
 
 def scan_title_catalog(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -159,3 +159,34 @@ def test_several_files_load_as_one_table_of_unchanged_lines(spark, scratch):
 def test_a_missing_column_is_an_error(spark):
     with pytest.raises(AnalysisException):
         tables.union_by_name([spark.range(1), spark.range(1).withColumnRenamed("id", "other")]).collect()
+
+
+def test_marks_return_in_any_store_and_at_any_split_size(spark, scratch):
+    import gzip
+
+    lines = [f"{c},5,2004-03-01" for c in range(300)]
+    files = {name: ["\ufeff1:", *lines] if "marked" in name else ["2:", *lines] for name in ("marked a", "b", "marked c", "d")}
+    _write(f"{scratch}/logs", files)
+    with gzip.open(f"{scratch}/logs/marked.gz", "wt", encoding="utf-8", newline="") as out:
+        out.write("\ufeff3:\n")
+    expected = sorted(line for lines in files.values() for line in lines) + ["\ufeff3:"]
+    # A file system that only Hadoop opens, which shows the same folder.
+    store = f"fs.viewfs.mounttable.marks{os.path.basename(scratch)}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"{store}.link./in", f"file://{scratch}/logs")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for folder in (f"{scratch}/logs", f"viewfs://{store.rsplit('.', 1)[1]}/in"):
+            for size in ("128MB", "1000"):
+                spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+                found = tables.scan_rating_files(spark, folder)
+                assert sorted(row.value for row in found.collect()) == sorted(expected), (folder, size)
+                assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_an_empty_table_has_no_months(spark, scratch):
+    from marquee.sinks.tables import write_partitioned_by_month
+
+    empty = spark.createDataFrame([], "MovieID int, Date date")
+    assert write_partitioned_by_month(empty, f"{scratch}/t").collect() == []
