@@ -23,10 +23,11 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.sources.tables import file_system
+
 PACKAGE_BYTES = 256 << 20
 """Compressed records after which a task begins another package."""
 LEAST_SHARED = 100
@@ -36,12 +37,6 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PAGE = "page_id long, url string, payload binary, digest string, first_id long"
 
 
-def file_system(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    """Arrow's file system for a URI as Spark writes it, and the path inside."""
-    scheme, colon, rest = uri.partition("://")
-    return pa.fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
-
-
 # Records ------------------------------------------------------------------------
 
 
