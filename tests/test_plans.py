@@ -12,6 +12,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _nodes(plan):
+    yield plan
+    for place in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(place))
+
+
 def test_parse_plan_has_no_python_and_no_single_partition_window(spark, sf001):
     plan = _plan(q.ratings(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -39,11 +45,12 @@ def test_top_k_is_distributed(spark, sf001):
     "job", [q.annotate_line_blocks, q.rating_block_index, q.file_ingest_audit, q.classified_rating_lines]
 )
 def test_lines_are_shuffled_once(spark, sf001, job):
-    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("REPARTITION_BY_COL") == 1
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().initialPlan()
+    shuffles = [node for node in _nodes(plan) if node.nodeName() == "Exchange"]
     # The other exchanges move a row per chunk, header or group, never the lines' texts.
-    carriers = [line for line in plan.splitlines() if "Exchange hashpartitioning(source_file" in line]
-    assert carriers
+    carriers = [node for node in shuffles if "value#" in node.output().mkString(" ")]
+    assert len(shuffles) > len(carriers) == 1
+    assert "REPARTITION_BY_COL" in carriers[0].simpleString(100)
 
 
 def test_every_line_is_written_once_with_its_outcome(spark, sf001):
