@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.near_dedup import likely_among
+from marquee.llm.tasks import small_batches
 from marquee.llm.words import mix, text_slices, word_hashes
 from marquee.plans.workspace import materialize
 
@@ -193,16 +194,22 @@ EDITED = (
 )
 
 
-def _print_of(text: str, lexicon: Lexicon) -> str:
-    return fingerprint(next(term_sets(pa.array([text]))), lexicon, text)
+def _prints_of(texts: list[str], lexicon: Lexicon) -> list[str]:
+    found = term_sets(pa.array(texts, pa.large_string()))
+    return [fingerprint(terms, lexicon, text) for terms, text in zip(found, texts)]
 
 
-def _edited_row(doc_id, text: str, own: str, following: str, next_print: str, lexicon: Lexicon) -> tuple:
-    half = len(text) // 2
-    edited = text[: len(text) - half] + following[:half]
-    edited_print = _print_of(edited, lexicon)
-    digest = hashlib.sha256(edited.encode("utf-8")).hexdigest()
-    return (doc_id, len(text), digest, own, edited_print, likeness(own, edited_print), likeness(own, next_print))
+def _edited_rows(neighbours: list[tuple], lexicon: Lexicon) -> list[tuple]:
+    """Rows of EDITED for ``(doc_id, text, fingerprint, next text, its fingerprint)``."""
+    halves = [len(text) // 2 for _, text, *_ in neighbours]
+    edited = [n[1][: len(n[1]) - half] + n[3][:half] for n, half in zip(neighbours, halves)]
+    return [
+        (
+            doc_id, len(text), hashlib.sha256(new.encode("utf-8")).hexdigest(), own, new_print,
+            likeness(own, new_print), likeness(own, next_print),
+        )
+        for (doc_id, text, own, _, next_print), new, new_print in zip(neighbours, edited, _prints_of(edited, lexicon))
+    ]
 
 
 def fingerprint_edits(documents: DataFrame, lexicon: Lexicon, work_dir: str) -> DataFrame:
@@ -238,17 +245,15 @@ def fingerprint_edits(documents: DataFrame, lexicon: Lexicon, work_dir: str) ->
         decompress = zstandard.ZstdDecompressor().decompress
         unpack = lambda data: decompress(data).decode("utf-8")
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                few = batch.slice(at, 128)
-                texts, rows, edges = [unpack(t) for t in few.column(1).to_pylist()], [], []
+            for few in small_batches(batch, 32):
+                texts, edges = [unpack(t) for t in few.column(1).to_pylist()], []
                 if held is None:
                     part = few.column(2)[0].as_py()
                     edges.append((part, "first", None, texts[0]))
-                for doc_id, text in zip(few.column(0).to_pylist(), texts):
-                    own = _print_of(text, lexicon)
-                    if held:
-                        rows.append(_edited_row(*held, text, own, lexicon))
-                    held = (doc_id, text, own)
+                row = [held] if held else []
+                row += zip(few.column(0).to_pylist(), texts, _prints_of(texts, lexicon))
+                rows = _edited_rows([(*own, *following[1:]) for own, following in zip(row, row[1:])], lexicon)
+                held = row[-1]
                 yield table(rows, edges)
         if held:
             yield table([], [(part, "last", held[0], held[1])])
@@ -278,9 +283,9 @@ def fingerprint_edits(documents: DataFrame, lexicon: Lexicon, work_dir: str) ->
 
     def join_ends(batches):
         for batch in batches:
-            rows = []
-            for doc_id, text, next_text in zip(*(c.to_pylist() for c in batch.columns)):
-                rows.append(_edited_row(doc_id, text, _print_of(text, lexicon), next_text, _print_of(next_text, lexicon), lexicon))
+            ids, texts, following = (column.to_pylist() for column in batch.columns)
+            prints = _prints_of(texts, lexicon), _prints_of(following, lexicon)
+            rows = _edited_rows(list(zip(ids, texts, prints[0], following, prints[1])), lexicon)
             yield table(rows).select(names)
 
     return walked.where(F.col("edge").isNull()).select(*names).unionByName(pairs.mapInArrow(join_ends, EDITED))
