@@ -258,7 +258,8 @@ def score_links(documents: DataFrame, byte_level: str, piece_model: bytes, work_
     """
     aligner = Aligner(byte_level, piece_model)
     same_bytes, pieces = aligner.same_bytes, aligner.pieces
-    blocks = materialize(align_documents(documents, byte_level, piece_model, id_column), f"{work_dir}/blocks")
+    aligned = align_documents(documents, byte_level, piece_model, id_column)
+    blocks = materialize(aligned, f"{work_dir}/blocks", large_rows=True)
     equal = count_equal(blocks, len(same_bytes))
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "link")).select(
         "block", "place", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times")

@@ -26,14 +26,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+# Rows of some megabytes are written out after every few: a writer would else hold a hundred
+# of them before it looks at their size, and a reader would take them all back at once.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
+
+def materialize(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, large_rows: bool = False
+) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage.
 
     Unlike a local checkpoint, the written table survives the loss of any
     executor, and later stages read only the columns they need. The schema is given,
-    so a table without rows, which may have no files, reads back empty.
+    so a table without rows, which may have no files, reads back empty. With ``large_rows``, a
+    task holds few rows at a time, however many it writes or reads.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**LARGE_ROWS if large_rows else {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -6,6 +6,7 @@ import pytest
 
 from marquee.operators import rating_lines
 from marquee.plans import queries as q
+from marquee.plans.workspace import materialize
 
 
 def _plan(df) -> str:
@@ -61,3 +62,14 @@ def test_every_line_is_written_once_with_its_outcome(spark, sf001):
     folders = {path.split("LineKind=")[1].split("/")[0] for path in written.inputFiles()}
     assert folders == {"header", "rating", *rating_lines.REJECT_REASONS}
     assert written.where("LineKind = 'rating' and (value is not null or Rating is null)").count() == 0
+
+
+def test_large_rows_are_written_a_few_at_a_time(spark, scratch):
+    import pyarrow.parquet as pq
+
+    rows = spark.range(0, 24, 1, 1).selectExpr("id", "transform(sequence(1, 500000), i -> xxhash64(i, id)) AS numbers")
+    table = materialize(rows, f"{scratch}/large", large_rows=True)
+    assert table.selectExpr("sum(size(numbers))").first()[0] == 24 * 500_000
+    (path,) = table.inputFiles()
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert max(groups.row_group(k).num_rows for k in range(groups.num_row_groups)) <= 12
