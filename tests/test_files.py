@@ -12,7 +12,7 @@ from lines import expected_ratings
 from marquee.operators.rating_lines import classify_rating_lines, rating_rows
 from marquee.sources import tables
 from marquee.plans import text_files
-from marquee.sinks import csv_reports
+from marquee.sinks import csv_reports, files
 
 
 def _write(folder: str, files: dict[str, list[str]]) -> None:
@@ -190,3 +190,21 @@ def test_an_empty_table_has_no_months(spark, scratch):
 
     empty = spark.createDataFrame([], "MovieID int, Date date")
     assert write_partitioned_by_month(empty, f"{scratch}/t").collect() == []
+
+
+def test_many_tasks_write_and_read_one_report_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "COPY_BYTES", 1000)
+    schema = "MovieID int, Title string"
+    rows = [(n, f'"{n}",\r b' if n % 2 else None) for n in range(3000)]
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    path = csv_reports.export_named_report(df, f"{scratch}/named", "titles.csv", f"{scratch}/stage", sort_by=["MovieID"])
+    assert os.listdir(f"{scratch}/named") == ["titles.csv"] and os.listdir(f"{scratch}/stage") == []
+    assert [line.split(",")[0] for line in open(path, newline="\n")] == ["MovieID", *(str(n) for n in range(3000))]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        back = csv_reports.read_report(spark, path, df.schema)
+        assert back.rdd.getNumPartitions() > 5
+        assert sorted(tuple(r) for r in back.collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
