@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lines import expected_ratings, rating_table
+from marquee.functions import text as text_rules
 from marquee.operators import blocks, rating_lines
 
 D = dt.date
@@ -129,3 +131,31 @@ def test_carry_across_many_chunk_groups(spark):
         earlier = [k for q, k in {3: "a", 9: "b", 40: "c"}.items() if q < p]
         assert got[("f", p)] == (earlier[-1] if earlier else None)
     assert got[("g", 5)] is None and got[("g", 70)] == "z"
+
+
+def test_fields_between_spaces_parse_like_trimmed_ones(spark):
+    # Made-up fields: each text stands alone, between control characters and among other spaces.
+    texts = ["7", "+7", "-0012", "2147483647", "2147483648", "1.5", "1e3", "7 7", "", "+", "\u0667", "7L", "0x1",
+             "2004-02-29", "2004-2-9", "2005-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "2004-00-10",
+             "2004-10-00", "2004-13-01", "12004-01-01", "2004-01", "2004-01-01T00", "+2004-01-01", "2004-01-01 x"]
+    pads = [("", ""), (" \t", "\r\n"), ("\u0000\u001f", "\u0001 "), ("\u00a0", ""), ("", "\u007f"), ("\u0085", "\u2003")]
+    rows = [(before + text + after,) for text in texts for before, after in pads]
+    field = F.col("field")
+    trimmed = text_rules.trim_fields(field)
+    got = spark.createDataFrame(rows, "field string").select(
+        field,
+        text_rules.cast_int_fields(trimmed).alias("number"),
+        text_rules.cast_int_fields(field, untrimmed=True).alias("number_untrimmed"),
+        F.when(trimmed.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"), F.try_to_date(trimmed, "yyyy-M-d")).cast("string").alias("date"),
+        text_rules.parse_rating_dates(trimmed).cast("string").alias("date_trimmed"),
+        text_rules.parse_rating_dates(field, untrimmed=True).cast("string").alias("date_untrimmed"),
+    ).collect()
+    assert sum(row.number is not None for row in got) == 12 and sum(row.date is not None for row in got) == 15
+    for row in got:
+        assert row.number == row.number_untrimmed, row
+        assert row.date == row.date_trimmed == row.date_untrimmed, row
+
+
+def test_a_chunk_delivered_twice_fits_the_buffer_of_a_window(spark):
+    buffer = int(spark._jsparkSession.sessionState().conf().windowExecBufferInMemoryThreshold())
+    assert 2 * blocks.DEFAULT_CHUNK_LINES <= buffer
