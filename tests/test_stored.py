@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from lines import catalog_table, expected_ratings, rating_table
 from marquee.operators import aggregates, current, models, rating_lines
 from marquee.plans import refresh, stored, text_files
-from marquee.plans.modeling import merge_buckets
+from marquee.plans.modeling import merge_buckets, merge_runs
 from marquee.plans.workspace import materialize_buckets
-from marquee.sinks import csv_reports, versions
+from marquee.sinks import csv_reports, keyed, versions
 from marquee.sinks.files import HadoopFiles
 from marquee.sinks.keyed import KeyedTable
 
@@ -121,6 +121,33 @@ def test_an_update_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert rows(current.current_ratings(table.read())) == got
 
 
+def test_a_row_is_rewritten_a_few_times_however_many_updates_follow():
+    runs, written = [], 0
+    for _ in range(1000):
+        taken = keyed.runs_to_merge(runs, 100_000)
+        runs[len(runs) - taken :] = [100_000 + sum(runs[len(runs) - taken :])]
+        written += runs[-1]
+        assert len(runs) <= 3 * keyed.RUNS_TO_MERGE
+    assert sum(runs) == 1000 * 100_000 and written <= 6 * sum(runs)
+
+
+def test_runs_of_a_large_table_are_merged_when_it_is_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_RUN", 1)
+    monkeypatch.setattr(keyed, "RUNS_TO_MERGE", 3)
+    table = KeyedTable(spark, f"{scratch}/current", current.PAIR, buckets=2)
+    everything = None
+    for number in range(6):
+        batch = [version(m, c, 1 + number % 5, 1 + (number * 5 + m) % 9, number + 1) for m in range(4) for c in range(3)]
+        batch = spark.createDataFrame(batch, VERSIONS)
+        everything = batch if everything is None else everything.unionByName(batch)
+        for _ in range(2):  # an update that is repeated counts once
+            table.update(number, batch, merge_buckets)
+        assert rows(table.read(merge=merge_runs)) == rows(current.merge_current_ratings(None, everything))
+        table.remove_unused()
+    with pytest.raises(ValueError, match="several runs"):
+        table.read()
+
+
 def test_model_rounds_do_not_shuffle_the_ratings(spark, scratch):
     ratings = spark.createDataFrame([(m, c, 1 + m * c % 5) for m in range(30) for c in range(20)], "MovieID int, CustomerID int, Rating int")
     keep_by = lambda df, name, column: materialize_buckets(df, f"{scratch}/{name}", column)
