@@ -28,7 +28,13 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return ratings.groupBy("MovieID").agg(
+    """Estimated distinct customers of each movie.
+
+    A sketch takes about 13 KB, so ratings are brought together by movie first: a task then
+    holds the sketches of its own movies, not of all.
+    """
+    pairs = ratings.select("MovieID", "CustomerID").repartition("MovieID")
+    return pairs.groupBy("MovieID").agg(
         F.approx_count_distinct("CustomerID", rsd).alias("ApproxRaters")
     )
 

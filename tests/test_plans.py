@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.operators import rating_lines
+from marquee.operators import rating_lines, sketches
 from marquee.plans import queries as q
 from marquee.plans.workspace import materialize
 
@@ -73,3 +73,14 @@ def test_large_rows_are_written_a_few_at_a_time(spark, scratch):
     (path,) = table.inputFiles()
     groups = pq.ParquetFile(path.removeprefix("file://")).metadata
     assert max(groups.row_group(k).num_rows for k in range(groups.num_row_groups)) <= 12
+
+
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().initialPlan()
+    return [node for node in _nodes(plan) if "Exchange" in node.nodeName()]
+
+
+def test_distinct_raters_are_sketched_after_ratings_met_by_movie(spark):
+    ratings = spark.range(100).selectExpr("int(id % 7) MovieID", "int(id) CustomerID")
+    (exchange,) = _exchanges(sketches.approx_distinct_raters_per_movie(ratings))
+    assert "CustomerID" in exchange.output().mkString(" ")  # the pairs move, not 13 KB for each movie and task
