@@ -335,24 +335,26 @@ def rating_prior_record(ratings: DataFrame) -> DataFrame:
     """Each rating with the number and mean of earlier ratings of its movie and by its customer.
 
     Earlier means on an earlier date; ratings of the same date never count. Ratings are
-    added up per movie and date (and per customer and date) first, so the running sums go
-    over days, not ratings, and a very popular movie is no larger than its days.
+    added up per movie and date first, so a movie's running sums go over its days, however
+    popular it is. A customer's go over their ratings, which moves those once.
     """
-    record = ratings
-    for key, name in (("MovieID", "Movie"), ("CustomerID", "Customer")):
-        days = ratings.groupBy(key, "Date").agg(F.sum("Rating").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
-        earlier = Window.partitionBy(key).orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.sum("_rows").over(earlier)
-        record = record.join(
-            days.select(
-                key,
-                "Date",
-                F.coalesce(before, F.lit(0)).alias(f"{name}RatingsBefore"),
-                (F.sum("_sum").over(earlier) / before).alias(f"{name}AvgBefore"),
-            ),
-            [key, "Date"],
-        )
-    return record.select(
+    day = F.unix_date("Date")
+    own = Window.partitionBy("CustomerID").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    days = ratings.groupBy("MovieID", "Date").agg(F.sum("Rating").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("MovieID").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("_rows").over(earlier)
+    movies = days.select(
+        "MovieID",
+        "Date",
+        F.coalesce(before, F.lit(0)).alias("MovieRatingsBefore"),
+        (F.sum("_sum").over(earlier) / before).alias("MovieAvgBefore"),
+    )
+    customers = ratings.select(
+        "*", F.count(F.lit(1)).over(own).alias("CustomerRatingsBefore"), F.sum("Rating").over(own).alias("_given")
+    )
+    # Divided after the join: whole numbers take less room on the way than means.
+    mean = F.when(F.col("CustomerRatingsBefore") > 0, F.col("_given") / F.col("CustomerRatingsBefore"))
+    return customers.join(movies, ["MovieID", "Date"]).select(
         "MovieID", "CustomerID", "Rating", "Date",
-        "MovieRatingsBefore", "MovieAvgBefore", "CustomerRatingsBefore", "CustomerAvgBefore",
+        "MovieRatingsBefore", "MovieAvgBefore", "CustomerRatingsBefore", mean.alias("CustomerAvgBefore"),
     )

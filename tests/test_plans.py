@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.operators import rating_lines, sketches
+from marquee.operators import analytics, rating_lines, sketches
 from marquee.plans import queries as q
 from marquee.plans.workspace import materialize
 
@@ -84,3 +84,11 @@ def test_distinct_raters_are_sketched_after_ratings_met_by_movie(spark):
     ratings = spark.range(100).selectExpr("int(id % 7) MovieID", "int(id) CustomerID")
     (exchange,) = _exchanges(sketches.approx_distinct_raters_per_movie(ratings))
     assert "CustomerID" in exchange.output().mkString(" ")  # the pairs move, not 13 KB for each movie and task
+
+
+def test_prior_record_moves_ratings_once_for_their_customers(spark):
+    ratings = spark.range(100).selectExpr(
+        "int(id % 7) MovieID", "int(id % 11) CustomerID", "int(id % 5 + 1) Rating", "date_add(date'2005-01-01', int(id % 20)) Date"
+    )
+    by_customer = [node for node in _exchanges(analytics.rating_prior_record(ratings)) if "hashpartitioning(CustomerID" in node.simpleString(100)]
+    assert len(by_customer) == 1
